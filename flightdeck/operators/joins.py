@@ -1,0 +1,31 @@
+"""Join helpers.
+
+Dimension tables (aircraft, airlines, airports) are small and do not grow
+with the flight volume, so joining them by broadcast avoids shuffling the
+flight fact table at all.  The broadcast is only requested after the
+filtered, projected dimension has been counted and found under a row bound;
+above it the join is left to Spark, which plans a shuffle join (and with
+adaptive execution splits skewed partitions).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped to every executor.  Dimension
+# rows after projection are a few dozen bytes, so this stays well under the
+# memory a broadcast may take.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
+
+    Call it on the dimension after its filters and projection, so the count
+    measures exactly what would be shipped.  The count is one cheap job over
+    a small table.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
