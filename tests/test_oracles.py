@@ -13,7 +13,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
 
-JOB_MODULES = ["families", "delays", "fleet", "traffic", "quality"]
+JOB_MODULES = ["families", "delays", "fleet", "traffic", "quality", "feed"]
 
 
 def _cases():
