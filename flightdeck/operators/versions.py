@@ -24,9 +24,18 @@ def latest_per_key(
     also serve as the final tie-break, so the result is deterministic.
     """
     columns = columns or df.columns
-    ranked = F.struct(
+    best = df.groupBy(key).agg(F.max(ranking_struct(order, columns)).alias("_best"))
+    return best.select(*unpack_ranking(F.col("_best"), columns))
+
+
+def ranking_struct(order: list[Column], columns: list[str]) -> Column:
+    """A struct ordering rows by ``order`` then by ``columns``; see ``unpack_ranking``."""
+    return F.struct(
         *[c.alias(f"_o{i}") for i, c in enumerate(order)],
         *[F.col(c).alias(f"_c{i}") for i, c in enumerate(columns)],
     )
-    best = df.groupBy(key).agg(F.max(ranked).alias("_best"))
-    return best.select(*[F.col(f"_best._c{i}").alias(c) for i, c in enumerate(columns)])
+
+
+def unpack_ranking(ranked: Column, columns: list[str]) -> list[Column]:
+    """The original columns back out of a ``ranking_struct``."""
+    return [ranked.getField(f"_c{i}").alias(c) for i, c in enumerate(columns)]

@@ -13,16 +13,17 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
 
-JOB_MODULES = ["families", "delays", "fleet", "traffic", "quality", "feed"]
+JOB_MODULES = ["families", "delays", "fleet", "traffic", "quality", "feed", "streaming"]
 
 
 def _cases():
     for mod_name in JOB_MODULES:
         mod = importlib.import_module(f"flightdeck.jobs.{mod_name}")
         for attr in dir(mod):
-            if attr.endswith("_SQL"):
-                name = attr[: -len("_SQL")].lower()
-                yield pytest.param(getattr(mod, name), getattr(mod, attr), id=name)
+            name = attr[: -len("_SQL")].lower()
+            job = getattr(mod, name, None)
+            if attr.endswith("_SQL") and job is not None and job.__module__ == mod.__name__:
+                yield pytest.param(job, getattr(mod, attr), id=name)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
