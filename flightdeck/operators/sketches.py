@@ -1,0 +1,57 @@
+"""Bounded-memory summaries: heavy hitters in one pass.
+
+``frequent_items`` keeps a Misra-Gries summary of at most ``capacity``
+counters per task.  Each Arrow batch is counted exactly (vectorised in
+pandas), merged into the running counters, and when more than
+``capacity`` counters exist the (capacity+1)-th largest value is subtracted
+from all of them and non-positive ones dropped.  That merge keeps the
+classic guarantee (Agarwal et al., *Mergeable Summaries*, 2012): a
+counter underestimates the true count by at most ``n / (capacity + 1)``,
+where ``n`` is the number of values the task saw.  Summing the per-task
+counters in a Spark aggregate therefore underestimates every item by at
+most ``N / (capacity + 1)`` over the whole input, with memory bounded by
+``capacity`` plus one batch per task and no value ever leaving its task
+except as a counter.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summarise(column: str, capacity: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        seen = 0
+        for pdf in batches:
+            values = pdf[column]
+            seen += len(values)
+            merged = counters.add(values.value_counts(), fill_value=0)
+            if len(merged) > capacity:
+                cut = merged.nlargest(capacity + 1).iloc[-1]
+                merged = merged[merged > cut] - cut
+            counters = merged.astype("int64")
+        items = pd.DataFrame(
+            {"item": counters.index.astype(object), "count": counters.to_numpy(dtype="int64"), "seen": 0}
+        )
+        total = pd.DataFrame({"item": [None], "count": [0], "seen": [seen]})
+        yield pd.concat([items, total], ignore_index=True)
+
+    return summarise
+
+
+def frequent_items(df: DataFrame, column: str, capacity: int) -> DataFrame:
+    """(item, count, seen) summary of the non-null string ``column``.
+
+    ``count`` is the summed Misra-Gries counter of each surviving item
+    (at most ``seen / (capacity + 1)`` below its true count); one row with a
+    null item carries ``seen``, the number of values summarised.
+    """
+    summaries = df.where(F.col(column).isNotNull()).select(F.col(column).cast("string")).mapInPandas(
+        _summarise(column, capacity), "item string, count long, seen long"
+    )
+    return summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
