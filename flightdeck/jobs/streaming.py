@@ -46,8 +46,7 @@ def streaming_daily_carrier_flights(
     """On-time flight records per carrier and flight date, late records kept apart."""
     state = state_dir or run_folder(spark, "streaming_daily_carrier_flights")
     flights = _stream(spark, tables_dir, source, max_files_per_trigger)
-    for q in reports.start_daily_carrier_flights(flights, state):
-        q.awaitTermination()
+    reports.start_daily_carrier_flights(flights, state).awaitTermination()
     return reports.read_daily_carrier_flights(spark, state)
 
 

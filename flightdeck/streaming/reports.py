@@ -73,48 +73,52 @@ def read_us_airline_delay_stats(spark: SparkSession, state_dir: str) -> DataFram
 # Flights per carrier and day with bounded lateness ---------------------------
 
 
+def on_time_for_day() -> "F.Column":
+    """True when a record reached the table before its day's end plus 48 hours."""
+    return F.col("loaded_at") < F.date_add("flight_date", 3).cast("timestamp")
+
+
 def start_daily_carrier_flights(
     flights: DataFrame, state_dir: str, trigger: dict | None = None
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Count on-time records per carrier and flight date; store late records apart.
 
     A record is on time when ``loaded_at`` is before the end of its flight
-    date plus 48 hours (``flight_date + 3 days`` at midnight).  That rule is
-    applied to every record, so lateness never depends on when the engine
-    sees it.  The count state is keyed by a one-day event-time window with a
-    watermark of 48 hours past the window's end, so state for a day is
-    dropped once the stream has moved beyond its lateness bound.  Records
-    reach the feed in load-time order, so a record behind the watermark is
-    already late by the rule.  Late records go to a separate Parquet table
-    (``<state_dir>/late``) through Spark's exactly-once file sink.
+    date plus 48 hours (``flight_date + 3 days`` at midnight).  The rule is
+    judged on each record's own timestamps, so the counts never depend on
+    the order or batching in which records arrive; an event-time watermark
+    would instead drop records that are on time but reach the engine after
+    later days did.  Each micro-batch therefore publishes its partial counts
+    per (carrier, day) and its late records, both exactly once, and keeps no
+    aggregation state between batches; readers add the partial counts up.
     """
     rows = flights.where(F.col("carrier_code").isNotNull() & F.col("flight_date").isNotNull())
-    deadline = F.date_add("flight_date", 3).cast("timestamp")
-    on_time = F.col("loaded_at") < deadline
-    counts = (
-        rows.where(on_time)
-        .withColumn("event_ts", F.col("flight_date").cast("timestamp"))
-        .withWatermark("event_ts", "48 hours")
-        .groupBy("carrier_code", F.window("event_ts", "1 day"))
-        .agg(F.count(F.lit(1)).alias("flights"))
-        .select("carrier_code", F.to_date(F.col("window.start")).alias("flight_date"), "flights")
-    )
-    late = rows.where(~on_time | F.col("loaded_at").isNull())
-    q1 = _start(counts, f"{state_dir}/counts", "update", CommittedBatchTable(f"{state_dir}/table"), trigger)
-    q2 = _start(late, f"{state_dir}/late_rows", "append", f"{state_dir}/late", trigger)
-    return q1, q2
+    counts_table = CommittedBatchTable(f"{state_dir}/table")
+    late_table = CommittedBatchTable(f"{state_dir}/late")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        on_time = on_time_for_day()
+        counts = batch.where(on_time).groupBy("carrier_code", "flight_date").agg(
+            F.count(F.lit(1)).alias("flights")
+        )
+        counts_table.append(counts, batch_id)
+        late_table.append(batch.where(~F.coalesce(on_time, F.lit(False))), batch_id)
+
+    writer = rows.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    return writer.foreachBatch(publish).start()
 
 
 def read_daily_carrier_flights(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Latest published on-time count per (carrier_code, flight_date)."""
-    schema = "carrier_code string, flight_date date, flights bigint"
-    rows = CommittedBatchTable(f"{state_dir}/table").read(spark, spark.createDataFrame([], schema).schema)
-    return _latest_batch_rows(rows, ["carrier_code", "flight_date"])
+    """On-time records per (carrier_code, flight_date): the sum of committed partial counts."""
+    schema = spark.createDataFrame([], "carrier_code string, flight_date date, flights bigint").schema
+    rows = CommittedBatchTable(f"{state_dir}/table").read(spark, schema)
+    return rows.groupBy("carrier_code", "flight_date").agg(F.sum("flights").cast("bigint").alias("flights"))
 
 
 def read_late_flight_records(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The records excluded as late, as stored by the file sink."""
-    return spark.read.schema(FLIGHTS).parquet(f"{state_dir}/late")
+    """The records excluded as late, each once."""
+    return CommittedBatchTable(f"{state_dir}/late").read(spark, FLIGHTS).drop("_batch")
 
 
 # Current record of every flight ----------------------------------------------
