@@ -7,6 +7,7 @@ functions, so it runs inside whole-stage code generation on the executors.
 from flightdeck.functions.clock import (
     clock_hour,
     clock_seconds,
+    clock_valid,
     delay_minutes,
     delay_or_sentinel,
     departure_delay,
@@ -32,6 +33,7 @@ __all__ = [
     "cessna_family_label",
     "clock_hour",
     "clock_seconds",
+    "clock_valid",
     "delay_minutes",
     "delay_or_sentinel",
     "departure_delay",

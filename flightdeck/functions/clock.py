@@ -27,25 +27,39 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def clock_valid(time: str | Column) -> Column:
+    """True when the time begins with ``H:M:S`` (1-2 ASCII digits per part).
+
+    An anchored ``rlike`` is much cheaper than extracting the parts, so
+    filters test validity with this and compute seconds only for rows that
+    pass.
+    """
+    return _col(time).rlike(CLOCK_PREFIX)
+
+
+def _clock_head(time: str | Column) -> Column:
+    """The leading ``H:M:S`` of a time, or null when it does not begin with one."""
+    return F.regexp_substr(_col(time), F.lit(CLOCK_PREFIX))
+
+
 def clock_seconds(time: str | Column) -> Column:
     """Seconds after midnight (``H*3600 + M*60 + S``) as bigint, or null.
 
-    Null when the input is null or does not begin with ``H:M:S``.
+    The parts are cut from the validated prefix with ``substring_index``;
+    they are digits only, so a plain cast never fails, and a time that does
+    not parse yields a null prefix and a null result without any exception
+    being raised per row.
     """
-    head = F.regexp_extract(_col(time), CLOCK_PREFIX, 0)
-    parts = F.split(head, ":")
-    seconds = (
-        F.get(parts, 0).cast("bigint") * 3600
-        + F.get(parts, 1).cast("bigint") * 60
-        + F.get(parts, 2).cast("bigint")
-    )
-    return F.when(head != "", seconds)
+    head = _clock_head(time)
+    hours = F.substring_index(head, ":", 1)
+    minutes = F.substring_index(F.substring_index(head, ":", 2), ":", -1)
+    seconds = F.substring_index(head, ":", -1)
+    return hours.cast("bigint") * 3600 + minutes.cast("bigint") * 60 + seconds.cast("bigint")
 
 
 def clock_hour(time: str | Column) -> Column:
     """The ``H`` of a parseable clock time as int (24 and above kept), or null."""
-    head = F.regexp_extract(_col(time), CLOCK_PREFIX, 0)
-    return F.when(head != "", F.get(F.split(head, ":"), 0).cast("int"))
+    return F.substring_index(_clock_head(time), ":", 1).cast("int")
 
 
 def minutes_between(start_s: Column, end_s: Column) -> Column:

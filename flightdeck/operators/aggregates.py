@@ -38,3 +38,26 @@ def integer_stats(df: DataFrame, keys: list[str], value: str = "delay") -> DataF
             "max",
         )
     )
+
+
+def late_stats(df: DataFrame, keys: list[str], value: str = "delay") -> DataFrame:
+    """``integer_stats`` over the rows whose ``value`` is positive, without filtering rows.
+
+    Conditional aggregates read the value once from the projection below,
+    whereas a row filter on a computed value is pushed under that
+    projection and recomputes it.  Groups with no positive value are
+    dropped afterwards, as a row filter would have done.
+    """
+    v = F.col(value)
+    late = F.when(v > 0, v)
+    return (
+        df.groupBy(*keys)
+        .agg(
+            F.count(late).alias("count"),
+            F.sum(late).alias("_sum"),
+            F.min(late).alias("min"),
+            F.max(late).alias("max"),
+        )
+        .where(F.col("count") > 0)
+        .select(*keys, "count", floor_div(F.col("_sum"), F.col("count")).alias("average"), "min", "max")
+    )

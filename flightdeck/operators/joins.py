@@ -26,6 +26,14 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Da
     measures exactly what would be shipped.  The count is one cheap job over
     a small table.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    return broadcast_all_if_small([dim], max_rows)[0]
+
+
+def broadcast_all_if_small(dims: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """``broadcast_if_small`` for several dimensions, counted together in one job."""
+    tagged = None
+    for i, dim in enumerate(dims):
+        part = dim.select(F.lit(i).alias("_dim"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = dict(tagged.groupBy("_dim").count().collect())
+    return [F.broadcast(d) if counts.get(i, 0) <= max_rows else d for i, d in enumerate(dims)]

@@ -17,9 +17,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightdeck.functions import clock_hour, clock_seconds, delay_minutes, delay_or_sentinel, type_label
+from flightdeck.functions import (
+    clock_hour,
+    clock_seconds,
+    clock_valid,
+    delay_minutes,
+    delay_or_sentinel,
+    type_label,
+)
 from flightdeck.functions.clock import minutes_between
-from flightdeck.operators.aggregates import integer_stats
+from flightdeck.operators.aggregates import late_stats
 from flightdeck.operators.joins import broadcast_if_small
 from flightdeck.operators.versions import latest_per_key
 
@@ -28,19 +35,22 @@ ARRIVAL = ("scheduled_arrival", "actual_arrival")
 
 
 def with_delay(flights: DataFrame, keep: list[str], times: tuple[str, str] = DEPARTURE) -> DataFrame:
-    """``keep`` columns plus ``delay`` for rows whose two times both parse."""
+    """``keep`` columns plus ``delay`` for rows whose two times both parse.
+
+    Rows are selected by cheap tests on the raw times (null checks reach the
+    Parquet scan, the validity test is an anchored ``rlike``) and the delay
+    is computed once, in the projection.  Filtering on the computed delay
+    instead would make the optimizer inline its parsing into the filter.
+    """
     scheduled, actual = times
-    delay = delay_minutes(scheduled, actual)
-    return (
-        flights.where(
-            F.col(scheduled).isNotNull()
-            & F.col(actual).isNotNull()
-            & (F.length(scheduled) > 3)
-            & (F.length(actual) > 3)
-        )
-        .select(*keep, delay.alias("delay"))
-        .where(F.col("delay").isNotNull())
-    )
+    return flights.where(
+        F.col(scheduled).isNotNull()
+        & F.col(actual).isNotNull()
+        & (F.length(scheduled) > 3)
+        & (F.length(actual) > 3)
+        & clock_valid(scheduled)
+        & clock_valid(actual)
+    ).select(*keep, delay_minutes(scheduled, actual).alias("delay"))
 
 
 def late_flights(flights: DataFrame, keep: list[str], times: tuple[str, str] = DEPARTURE) -> DataFrame:
@@ -57,21 +67,31 @@ def airlines_in(airlines: DataFrame, country: str | None) -> DataFrame:
     return airlines.where(cond & (F.col("country") == F.lit(country))).select("carrier_code", "name")
 
 
-def late_pairs(
+def timed_pairs(
     flights: DataFrame,
     airlines: DataFrame,
     country: str | None = "United States",
     times: tuple[str, str] = DEPARTURE,
 ) -> DataFrame:
-    """One (name[, country], delay) row per late flight and airline row of its carrier code.
+    """One (name[, country], delay) row per timed flight and airline row of its carrier code.
 
     Codes match exactly; an airline code listed twice pairs twice, and several
     codes sharing one name merge under that name.
     """
-    late = late_flights(flights.where(F.col("carrier_code").isNotNull()), ["carrier_code"], times)
+    timed = with_delay(flights.where(F.col("carrier_code").isNotNull()), ["carrier_code"], times)
     dims = broadcast_if_small(airlines_in(airlines, country))
     cols = ["name", "delay"] if country is not None else ["country", "name", "delay"]
-    return late.join(dims, "carrier_code").select(*cols)
+    return timed.join(dims, "carrier_code").select(*cols)
+
+
+def late_pairs(
+    flights: DataFrame,
+    airlines: DataFrame,
+    country: str | None = "United States",
+    times: tuple[str, str] = DEPARTURE,
+) -> DataFrame:
+    """``timed_pairs`` restricted to flights at least one minute late."""
+    return timed_pairs(flights, airlines, country, times).where(F.col("delay") > 0)
 
 
 def airline_delay_stats(
@@ -80,14 +100,14 @@ def airline_delay_stats(
     country: str = "United States",
     times: tuple[str, str] = DEPARTURE,
 ) -> DataFrame:
-    """Per airline name of one home country: count, integer average, min and max delay."""
-    stats = integer_stats(late_pairs(flights, airlines, country, times), ["name"])
+    """Per airline name of one home country: count, integer average, min and max late delay."""
+    stats = late_stats(timed_pairs(flights, airlines, country, times), ["name"])
     return stats.select("name", "count", "average", "min", "max")
 
 
 def airline_delay_stats_by_country(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """The airline delay statistics for every home country at once."""
-    stats = integer_stats(late_pairs(flights, airlines, None), ["country", "name"])
+    stats = late_stats(timed_pairs(flights, airlines, None), ["country", "name"])
     return stats.select("country", "name", "count", "average", "min", "max")
 
 
@@ -97,7 +117,7 @@ def airline_delay_rank_within_country(flights: DataFrame, airlines: DataFrame) -
     The window runs over one row per (country, airline), a set bounded by
     the airline registry.
     """
-    stats = integer_stats(late_pairs(flights, airlines, None), ["country", "name"])
+    stats = late_stats(timed_pairs(flights, airlines, None), ["country", "name"])
     w = Window.partitionBy("country").orderBy(F.col("average").desc())
     return stats.select("country", "name", "average", "count", F.dense_rank().over(w).alias("rank"))
 
@@ -158,11 +178,11 @@ def flight_delay_with_sentinel(flights: DataFrame) -> DataFrame:
 
 def monthly_carrier_delay_stats(flights: DataFrame) -> DataFrame:
     """Per carrier code and calendar month: count, integer average, min and max late delay."""
-    late = late_flights(
+    timed = with_delay(
         flights.where(F.col("carrier_code").isNotNull() & F.col("flight_date").isNotNull()),
         ["carrier_code", F.trunc("flight_date", "month").alias("month")],
     )
-    return integer_stats(late, ["carrier_code", "month"]).select(
+    return late_stats(timed, ["carrier_code", "month"]).select(
         "carrier_code", "month", "count", "average", "min", "max"
     )
 
@@ -187,10 +207,7 @@ def delay_histogram_per_carrier(flights: DataFrame) -> DataFrame:
 
 
 def _punctuality(flights: DataFrame, keys: list[str], with_max: bool = False) -> DataFrame:
-    scheduled, actual = DEPARTURE
-    delay = F.when(
-        (F.length(scheduled) > 3) & (F.length(actual) > 3), delay_minutes(scheduled, actual)
-    )
+    delay = delay_minutes(*DEPARTURE)
     aggs = [
         F.count(F.lit(1)).alias("flights"),
         F.count("delay").alias("timed"),
@@ -236,13 +253,13 @@ def delay_stats_per_distance_band(flights: DataFrame) -> DataFrame:
 
 def delay_stats_per_aircraft_type(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Per aircraft type label: count, integer average, min and max of late delays."""
-    late = late_flights(flights.where(F.col("tail_number").isNotNull()), ["tail_number"])
+    timed = with_delay(flights.where(F.col("tail_number").isNotNull()), ["tail_number"])
     dims = broadcast_if_small(
         aircraft.where(F.col("manufacturer").isNotNull() & F.col("model").isNotNull()).select(
             "tail_number", type_label().alias("model")
         )
     )
-    return integer_stats(late.join(dims, "tail_number"), ["model"]).select(
+    return late_stats(timed.join(dims, "tail_number"), ["model"]).select(
         "model", "count", "average", "min", "max"
     )
 
@@ -262,9 +279,12 @@ def hourly_departures_per_origin(flights: DataFrame) -> DataFrame:
     """Scheduled departures per origin and scheduled hour (24 and above kept)."""
     hour = clock_hour("scheduled_departure")
     return (
-        flights.where(F.col("origin").isNotNull() & (F.length("scheduled_departure") > 3))
+        flights.where(
+            F.col("origin").isNotNull()
+            & (F.length("scheduled_departure") > 3)
+            & clock_valid("scheduled_departure")
+        )
         .select("origin", hour.alias("hour"))
-        .where(F.col("hour").isNotNull())
         .groupBy("origin", "hour")
         .agg(F.count(F.lit(1)).alias("flights"))
     )

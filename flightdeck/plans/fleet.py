@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions import cessna_family_label, type_label
-from flightdeck.operators.joins import broadcast_if_small
+from flightdeck.operators.joins import broadcast_all_if_small, broadcast_if_small
 from flightdeck.operators.ranking import attach_group_lists, ranked_lists
 
 
@@ -71,9 +71,11 @@ def airline_type_rows(
 ) -> DataFrame:
     """The star join: one ([country,] airline, model) row per matching combination."""
     base = flights_from_airports(flights, airports, country)
-    types = broadcast_if_small(aircraft_labels(aircraft, cessna_families))
-    names = broadcast_if_small(
-        airlines.where(F.col("name").isNotNull()).select("carrier_code", F.col("name").alias("airline"))
+    types, names = broadcast_all_if_small(
+        [
+            aircraft_labels(aircraft, cessna_families),
+            airlines.where(F.col("name").isNotNull()).select("carrier_code", F.col("name").alias("airline")),
+        ]
     )
     keep = (["country"] if country is None else []) + ["airline", "model"]
     return base.join(types, "tail_number").join(names, "carrier_code").select(*keep)

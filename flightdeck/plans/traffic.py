@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightdeck.functions import clock_seconds
+from flightdeck.functions import clock_seconds, clock_valid
 from flightdeck.functions.clock import minutes_between
 from flightdeck.operators.ranking import top_k, top_k_per_group
 from flightdeck.plans.delays import current_flights, with_delay
@@ -87,12 +87,9 @@ def cumulative_monthly_flights_per_carrier(flights: DataFrame) -> DataFrame:
 def _daily_late(flights: DataFrame) -> DataFrame:
     """(carrier_code, flight_date, late) for every carrier day with any row."""
     base = flights.where(F.col("carrier_code").isNotNull() & F.col("flight_date").isNotNull())
-    timed = F.when(
-        (F.length("scheduled_departure") > 3) & (F.length("actual_departure") > 3),
-        minutes_between(clock_seconds("scheduled_departure"), clock_seconds("actual_departure")),
-    )
+    delay = minutes_between(clock_seconds("scheduled_departure"), clock_seconds("actual_departure"))
     return (
-        base.select("carrier_code", "flight_date", timed.alias("delay"))
+        base.select("carrier_code", "flight_date", delay.alias("delay"))
         .groupBy("carrier_code", "flight_date")
         .agg(F.count(F.when(F.col("delay") > 0, 1)).alias("late"))
     )
@@ -174,8 +171,8 @@ def tail_turnaround_gaps(flights: DataFrame) -> DataFrame:
             & (F.col("tail_number") != "")
             & F.col("flight_date").isNotNull()
         )
+        .where(clock_valid("scheduled_departure") & clock_valid("scheduled_arrival"))
         .select("flight_id", "tail_number", "flight_date", dep.alias("dep_s"), arr.alias("arr_s"))
-        .where(F.col("dep_s").isNotNull() & F.col("arr_s").isNotNull())
     )
     w = Window.partitionBy("tail_number", "flight_date").orderBy("dep_s", "flight_id")
     return (
