@@ -2,10 +2,21 @@
 
 Dimension tables (aircraft, airlines, airports) are small and do not grow
 with the flight volume, so joining them by broadcast avoids shuffling the
-flight fact table at all.  The broadcast is only requested after the
-filtered, projected dimension has been counted and found under a row bound;
-above it the join is left to Spark, which plans a shuffle join (and with
-adaptive execution splits skewed partitions).
+flight fact table at all.  Two size checks guard that choice, and both
+fall back to a shuffle join when a side is too large:
+
+* Spark's planner broadcasts a side only when its estimated size is under
+  ``spark.sql.autoBroadcastJoinThreshold``.  For a file scan the estimate
+  comes from the file sizes, scaled to the projected columns; filters do
+  not shrink it, so it is an upper bound.  This check costs no job.
+* With adaptive execution, a shuffle join whose side turns out small at
+  run time (measured shuffle output) is converted to a broadcast join, and
+  skewed partitions of a shuffle join are split.
+
+``dimension`` marks where a report relies on those checks.  For inputs
+without file statistics (for example a DataFrame built from Python rows),
+``broadcast_if_small`` counts the rows first and hints a broadcast only
+under a fixed bound.
 """
 
 from __future__ import annotations
@@ -19,6 +30,11 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def dimension(dim: DataFrame) -> DataFrame:
+    """A dimension side of a join, left to Spark's size-checked broadcast choice."""
+    return dim
+
+
 def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
 

@@ -27,7 +27,7 @@ from flightdeck.functions import (
 )
 from flightdeck.functions.clock import minutes_between
 from flightdeck.operators.aggregates import late_stats
-from flightdeck.operators.joins import broadcast_if_small
+from flightdeck.operators.joins import dimension
 from flightdeck.operators.versions import latest_per_key
 
 DEPARTURE = ("scheduled_departure", "actual_departure")
@@ -79,7 +79,7 @@ def timed_pairs(
     codes sharing one name merge under that name.
     """
     timed = with_delay(flights.where(F.col("carrier_code").isNotNull()), ["carrier_code"], times)
-    dims = broadcast_if_small(airlines_in(airlines, country))
+    dims = dimension(airlines_in(airlines, country))
     cols = ["name", "delay"] if country is not None else ["country", "name", "delay"]
     return timed.join(dims, "carrier_code").select(*cols)
 
@@ -138,7 +138,7 @@ def current_flights(flights: DataFrame) -> DataFrame:
 def late_share_per_airline(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """Per airline name (any country): timed departures, late ones and the late share."""
     timed = with_delay(flights.where(F.col("carrier_code").isNotNull()), ["carrier_code"])
-    dims = broadcast_if_small(
+    dims = dimension(
         airlines.where(F.col("name").isNotNull()).select("carrier_code", "name")
     )
     return (
@@ -254,7 +254,7 @@ def delay_stats_per_distance_band(flights: DataFrame) -> DataFrame:
 def delay_stats_per_aircraft_type(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Per aircraft type label: count, integer average, min and max of late delays."""
     timed = with_delay(flights.where(F.col("tail_number").isNotNull()), ["tail_number"])
-    dims = broadcast_if_small(
+    dims = dimension(
         aircraft.where(F.col("manufacturer").isNotNull() & F.col("model").isNotNull()).select(
             "tail_number", type_label().alias("model")
         )

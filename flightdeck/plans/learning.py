@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions import clock_hour, type_label
-from flightdeck.operators.joins import broadcast_if_small
+from flightdeck.operators.joins import dimension
 from flightdeck.plans.delays import with_delay
 
 
@@ -58,7 +58,7 @@ def late_departure_features(flights: DataFrame, aircraft: DataFrame) -> DataFram
     The aircraft type comes from the tail number; a tail registered twice
     takes its smallest label, so no flight is counted twice.
     """
-    types = broadcast_if_small(
+    types = dimension(
         aircraft.where(F.col("manufacturer").isNotNull() & F.col("model").isNotNull())
         .groupBy("tail_number")
         .agg(F.min(type_label()).alias("aircraft_type"))
