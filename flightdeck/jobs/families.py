@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.plans import families
 from flightdeck.session import run_folder
-from flightdeck.sources.sinks import write_delimited
+from flightdeck.sources.sinks import numbered_lines, write_delimited, write_lines
 from flightdeck.sources.tables import FlightTables
 
 
@@ -38,6 +38,32 @@ GROUP BY 1 ORDER BY flights DESC, model LIMIT 3
 """
 
 
+def top_cessna_families_file_lines(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 3
+) -> DataFrame:
+    """The numbered lines of the comma-separated Cessna family report, which is also written.
+
+    One line ``<family>,<flights>`` per kept family, most flights first,
+    ties by family name.
+    """
+    t = FlightTables(spark, tables_dir)
+    result = families.top_families(t.flights, t.aircraft, "CESSNA", k, require_year=True)
+    lines = numbered_lines(result, ",", F.col("flights").desc(), F.col("model")).checkpoint()
+    out = output_dir or run_folder(spark, "top_cessna_families_file_lines")
+    write_lines(lines, f"{out}/top_cessna_families")
+    return lines
+
+
+TOP_CESSNA_FAMILIES_FILE_LINES_SQL = (
+    "WITH top AS (" + TOP_CESSNA_FAMILIES_SQL + ")"
+    + """
+SELECT CAST(row_number() OVER (ORDER BY flights DESC, model) AS INTEGER) AS line_no,
+       model || ',' || flights AS line
+FROM top
+"""
+)
+
+
 def top_cessna_families_any_year(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The three most-flown Cessna families, counting aircraft whatever their build year."""
     t = FlightTables(spark, tables_dir)

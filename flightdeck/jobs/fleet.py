@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.plans import fleet
 from flightdeck.session import run_folder
-from flightdeck.sources.sinks import write_delimited
+from flightdeck.sources.sinks import numbered_lines, write_delimited, write_lines
 from flightdeck.sources.tables import FlightTables
 
 # DuckDB: one (airline, type label) row per flight from a USA airport.
@@ -59,6 +59,32 @@ def us_airline_top_types(
 US_AIRLINE_TOP_TYPES_SQL = "WITH " + _US_TYPE_PAIRS + _RANKED_LISTS.replace("@K", "5")
 
 
+def us_airline_top_types_file_lines(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The numbered lines of the tab-separated airline type report, which is also written.
+
+    One line ``<airline>\t[type, type, ...]`` per airline in binary name order.
+    """
+    result = fleet.airline_top_types(*_tables(spark, tables_dir), country="USA", k=5)
+    lines = numbered_lines(result, "\t", F.col("airline")).checkpoint()
+    out = output_dir or run_folder(spark, "us_airline_top_types_file_lines")
+    write_lines(lines, f"{out}/us_airline_top_types")
+    return lines
+
+
+US_AIRLINE_TOP_TYPES_FILE_LINES_SQL = "WITH " + _US_TYPE_PAIRS + """
+, counts AS (SELECT airline, model, count(*) AS flights FROM pairs GROUP BY 1, 2)
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY airline ORDER BY flights DESC, model) AS rn FROM counts)
+, lists AS (
+  SELECT airline, string_agg(model, ', ' ORDER BY rn) AS models FROM ranked WHERE rn <= 5 GROUP BY airline)
+SELECT CAST(row_number() OVER (ORDER BY airline) AS INTEGER) AS line_no,
+       airline || chr(9) || '[' || models || ']' AS line
+FROM lists
+"""
+
+
 def us_airline_top_types_four(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The airline type report with four types per airline instead of five."""
     return fleet.airline_top_types(*_tables(spark, tables_dir), country="USA", k=4)
