@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flightdeck.functions import clock_seconds, clock_valid
 from flightdeck.functions.clock import minutes_between
 from flightdeck.operators.ranking import top_k, top_k_per_group
-from flightdeck.plans.delays import current_flights, with_delay
+from flightdeck.plans.delays import current_flights
 
 
 def busiest_origin_airports(flights: DataFrame, k: int = 10) -> DataFrame:
@@ -186,7 +186,3 @@ def tail_turnaround_gaps(flights: DataFrame) -> DataFrame:
         .select("flight_id", "previous_flight_id", minutes_between(F.col("prev_arr_s"), F.col("dep_s")).alias("gap_minutes"))
     )
 
-
-def late_departures(flights: DataFrame) -> DataFrame:
-    """Timed departures with their delay, for ad-hoc use."""
-    return with_delay(flights, ["flight_id", "carrier_code", "origin", "flight_date"])
