@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flightdeck.functions import clock_seconds, clock_valid
 from flightdeck.functions.clock import minutes_between
 from flightdeck.operators.ranking import top_k, top_k_per_group
+from flightdeck.operators.sequence import previous_in_group
 from flightdeck.plans.delays import current_flights
 
 
@@ -160,7 +161,9 @@ def tail_turnaround_gaps(flights: DataFrame) -> DataFrame:
     Uses the current record of each flight.  Within a (tail, day) flights are
     ordered by scheduled departure, then flight id; the gap is the next
     departure minus the previous scheduled arrival, truncated toward zero,
-    and may be negative when schedules overlap.
+    and may be negative when schedules overlap.  The predecessor comes from
+    ``operators.sequence.previous_in_group``, so one tail with a huge number
+    of records never lands in a single task.
     """
     cur = current_flights(flights)
     dep = clock_seconds("scheduled_departure")
@@ -174,15 +177,12 @@ def tail_turnaround_gaps(flights: DataFrame) -> DataFrame:
         .where(clock_valid("scheduled_departure") & clock_valid("scheduled_arrival"))
         .select("flight_id", "tail_number", "flight_date", dep.alias("dep_s"), arr.alias("arr_s"))
     )
-    w = Window.partitionBy("tail_number", "flight_date").orderBy("dep_s", "flight_id")
-    return (
-        legs.select(
-            "flight_id",
-            "dep_s",
-            F.lag("flight_id").over(w).alias("previous_flight_id"),
-            F.lag("arr_s").over(w).alias("prev_arr_s"),
-        )
-        .where(F.col("previous_flight_id").isNotNull())
-        .select("flight_id", "previous_flight_id", minutes_between(F.col("prev_arr_s"), F.col("dep_s")).alias("gap_minutes"))
+    ordered = previous_in_group(
+        legs, ["tail_number", "flight_date"], ["dep_s", "flight_id"], ["flight_id", "arr_s"]
+    )
+    return ordered.where(F.col("previous_flight_id").isNotNull()).select(
+        "flight_id",
+        "previous_flight_id",
+        minutes_between(F.col("previous_arr_s"), F.col("dep_s")).alias("gap_minutes"),
     )
 
