@@ -73,9 +73,14 @@ def read_us_airline_delay_stats(spark: SparkSession, state_dir: str) -> DataFram
 # Flights per carrier and day with bounded lateness ---------------------------
 
 
+def day_deadline(days_after: int = 3) -> "F.Column":
+    """Midnight UTC ``days_after`` days after ``flight_date``, whatever the session time zone."""
+    return F.timestamp_seconds((F.unix_date("flight_date") + days_after) * 86400)
+
+
 def on_time_for_day() -> "F.Column":
     """True when a record reached the table before its day's end plus 48 hours."""
-    return F.col("loaded_at") < F.date_add("flight_date", 3).cast("timestamp")
+    return F.col("loaded_at") < day_deadline(3)
 
 
 def start_daily_carrier_flights(

@@ -100,7 +100,7 @@ def _deliver(parts, upto, target):
             lambda t: t.flights.where(
                 F.col("carrier_code").isNotNull()
                 & F.col("flight_date").isNotNull()
-                & (F.col("loaded_at") < F.date_add("flight_date", 3).cast("timestamp"))
+                & (F.col("loaded_at") < F.timestamp_seconds((F.unix_date("flight_date") + 3) * 86400))
             )
             .groupBy("carrier_code", "flight_date")
             .agg(F.count(F.lit(1)).alias("flights")),
