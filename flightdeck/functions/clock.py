@@ -1,7 +1,7 @@
 """Clock times without a date, and the delays derived from them.
 
 Times arrive as text such as ``08:05:00``.  Parsing is deliberately lenient,
-matching how the on-time files have always been read: a time is valid when
+so that sloppy but readable feed values still count: a time is valid when
 it *begins* with ``H:M:S`` where each part is one or two ASCII digits, and any
 later text is ignored.  So ``7:05:00`` is 25500 s, ``24:00:00`` is 86400 s,
 ``19:45:00.000`` and ``9:30:00 PM`` read as their leading ``H:M:S``, while
@@ -85,9 +85,9 @@ def departure_delay() -> Column:
 def delay_or_sentinel(scheduled: str | Column, actual: str | Column) -> Column:
     """Delay in minutes, with ``-1`` when either time is the empty string.
 
-    This keeps the historical convention of the unoptimised delay job, where a
-    cancelled flight (empty actual time) is marked ``-1``.  Note that ``-1``
-    is also the value of a departure 60 to 119 seconds early.  A non-empty
+    ``-1`` marks a cancelled flight (empty actual time) in per-flight
+    listings.  Note that ``-1`` is also the value of a departure 60 to 119
+    seconds early.  A non-empty
     time that does not parse gives null.
     """
     s, a = _col(scheduled), _col(actual)

@@ -18,7 +18,7 @@ def floor_div(numerator: Column, denominator: Column) -> Column:
 def integer_stats(df: DataFrame, keys: list[str], value: str = "delay") -> DataFrame:
     """Per group: ``count``, ``average`` = floor(sum / count), ``min``, ``max`` of ``value``.
 
-    The average stays integral, as the delay reports have always printed it.
+    The average stays integral (rounded down), which is how the delay reports state it.
     All four aggregates combine partially before the shuffle, so a hot key
     costs one partial row per task.
     """

@@ -1,7 +1,6 @@
-"""Comma-separated input files read the way the original batch programs read them.
+"""Comma-separated input files with a layout fixed in code.
 
-Those programs declared each file's layout in code: which 0-based
-positions to keep and their types.  The header line is skipped, quotes are
+A layout names the 0-based positions to keep and their types.  The header line is skipped, quotes are
 ordinary characters, and a line is dropped when it is too short to reach
 the last kept position or when a kept integer field does not parse.  Lines
 wider than needed are fine.  Empty fields stay empty strings (not null).

@@ -1,8 +1,8 @@
 """Delimited report files.
 
 Reports are written as text, one line per row, fields joined by a
-separator with no header, quoting or escaping, exactly as the historical
-report files looked.  Numbers print in plain decimal, nulls as the empty
+separator with no header, quoting or escaping, so the lines can be
+compared and parsed by simple tools.  Numbers print in plain decimal, nulls as the empty
 string and string arrays as ``[a, b, c]``.  Spark writes a folder holding a
 single part file.
 """
