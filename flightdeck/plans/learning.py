@@ -87,17 +87,17 @@ def late_departure_features(flights: DataFrame, aircraft: DataFrame) -> DataFram
 
 
 def late_departure_model_stages(reg_param: float = 0.1, max_iter: int = 30) -> Pipeline:
-    """Index and one-hot encode the categories, then fit a logistic regression."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL
-    ]
+    """Index all categories in one pass, one-hot encode them, then fit a logistic regression."""
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
         handleInvalid="keep",
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def train_late_departure_classifier(
