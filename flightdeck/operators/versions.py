@@ -15,8 +15,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def ranking_struct(order: list[str], columns: list[str]) -> Column:
+    """A struct comparing rows by ``order`` first, then by the other ``columns`` in order.
+
+    Columns already in ``order`` are not repeated: once they compare equal
+    a second comparison cannot change the result.
+    """
+    rest = [c for c in columns if c not in order]
+    return F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+
+
+def unpack_ranking(ranked: Column, columns: list[str]) -> list[Column]:
+    """The named columns back out of a ``ranking_struct``."""
+    return [ranked.getField(c).alias(c) for c in columns]
+
+
 def latest_per_key(
-    df: DataFrame, key: str, order: list[Column], columns: list[str] | None = None
+    df: DataFrame, key: str, order: list[str], columns: list[str] | None = None
 ) -> DataFrame:
     """One row per ``key``: the row greatest by ``order``, then by ``columns`` in order.
 
@@ -26,16 +41,3 @@ def latest_per_key(
     columns = columns or df.columns
     best = df.groupBy(key).agg(F.max(ranking_struct(order, columns)).alias("_best"))
     return best.select(*unpack_ranking(F.col("_best"), columns))
-
-
-def ranking_struct(order: list[Column], columns: list[str]) -> Column:
-    """A struct ordering rows by ``order`` then by ``columns``; see ``unpack_ranking``."""
-    return F.struct(
-        *[c.alias(f"_o{i}") for i, c in enumerate(order)],
-        *[F.col(c).alias(f"_c{i}") for i, c in enumerate(columns)],
-    )
-
-
-def unpack_ranking(ranked: Column, columns: list[str]) -> list[Column]:
-    """The original columns back out of a ``ranking_struct``."""
-    return [ranked.getField(f"_c{i}").alias(c) for i, c in enumerate(columns)]

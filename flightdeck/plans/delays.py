@@ -128,11 +128,7 @@ def current_flights(flights: DataFrame) -> DataFrame:
     Ties on ``loaded_at`` go to the greater actual departure, then actual
     arrival, then the greater row over all columns, nulls lowest.
     """
-    return latest_per_key(
-        flights,
-        "flight_id",
-        [F.col("loaded_at"), F.col("actual_departure"), F.col("actual_arrival")],
-    )
+    return latest_per_key(flights, "flight_id", ["loaded_at", "actual_departure", "actual_arrival"])
 
 
 def late_share_per_airline(flights: DataFrame, airlines: DataFrame) -> DataFrame:

@@ -38,7 +38,6 @@ def upsert_flight_updates(flights: DataFrame, lines: DataFrame) -> DataFrame:
         "line_no",
     )
     candidates = table_rows.unionByName(line_rows)
-    order = [F.col(c) for c in ("updated_at", "is_line", "file_name", "line_no",
-                                 "actual_departure", "actual_arrival")]
+    order = ["updated_at", "is_line", "file_name", "line_no", "actual_departure", "actual_arrival"]
     columns = [f.name for f in FLIGHTS.fields if f.name != "loaded_at"] + ["updated_at"]
     return latest_per_key(candidates, "flight_id", order, columns)

@@ -35,7 +35,7 @@ def _latest_batch_rows(rows: DataFrame, key: list[str]) -> DataFrame:
     """Per key, the row published by the latest batch (update-mode results)."""
     columns = [c for c in rows.columns if c != "_batch"]
     keyed = rows.withColumn("_key", F.struct(*key))
-    best = keyed.groupBy("_key").agg(F.max(ranking_struct([F.col("_batch")], columns)).alias("_best"))
+    best = keyed.groupBy("_key").agg(F.max(ranking_struct(["_batch"], columns)).alias("_best"))
     return best.select(*unpack_ranking(F.col("_best"), columns))
 
 
@@ -142,7 +142,7 @@ def start_current_flight_state(flights: DataFrame, state_dir: str, trigger: dict
     it changed.
     """
     best = flights.groupBy("flight_id").agg(
-        F.max(ranking_struct([F.col(c) for c in _VERSION_ORDER], _COLUMNS)).alias("best")
+        F.max(ranking_struct(_VERSION_ORDER, _COLUMNS)).alias("best")
     )
     rows = best.select(*unpack_ranking(F.col("best"), _COLUMNS))
     return _start(rows, state_dir, "update", CommittedBatchTable(f"{state_dir}/table"), trigger)
@@ -151,9 +151,7 @@ def start_current_flight_state(flights: DataFrame, state_dir: str, trigger: dict
 def read_current_flight_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The state table: one row per flight id, all 13 flight columns."""
     rows = CommittedBatchTable(f"{state_dir}/table").read(spark, FLIGHTS)
-    return latest_per_key(
-        rows.drop("_batch"), "flight_id", [F.col(c) for c in _VERSION_ORDER], _COLUMNS
-    )
+    return latest_per_key(rows.drop("_batch"), "flight_id", _VERSION_ORDER, _COLUMNS)
 
 
 # Top Cessna families -----------------------------------------------------------
