@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightdeck.operators.aggregates import floor_div
 from flightdeck.operators.ranking import top_k
 from flightdeck.operators.versions import latest_per_key, ranking_struct, unpack_ranking
-from flightdeck.plans.delays import late_pairs, with_delay
+from flightdeck.plans.delays import timed_pairs, with_delay
 from flightdeck.plans.families import flights_with_family
 from flightdeck.schemas import FLIGHTS
 from flightdeck.streaming.sinks import CommittedBatchTable
@@ -49,13 +49,16 @@ def start_us_airline_delay_stats(
     """Keep count, sum, min and max of late departures per airline name in state.
 
     Runs in update mode: each micro-batch publishes the airlines it changed.
+    Conditional aggregates over all timed departures read the delay once per
+    record (a row filter on the computed delay would parse the times twice).
     """
-    late = late_pairs(flights, airlines, country)
-    sums = late.groupBy("name").agg(
-        F.count("delay").alias("count"),
-        F.sum("delay").alias("total"),
-        F.min("delay").alias("min"),
-        F.max("delay").alias("max"),
+    timed = timed_pairs(flights, airlines, country)
+    late = F.when(F.col("delay") > 0, F.col("delay"))
+    sums = timed.groupBy("name").agg(
+        F.count(late).alias("count"),
+        F.sum(late).alias("total"),
+        F.min(late).alias("min"),
+        F.max(late).alias("max"),
     )
     return _start(sums, state_dir, "update", CommittedBatchTable(f"{state_dir}/table"), trigger)
 
@@ -64,7 +67,7 @@ def read_us_airline_delay_stats(spark: SparkSession, state_dir: str) -> DataFram
     """The latest published statistics: name, count, average (floor), min, max."""
     schema = "name string, count bigint, total bigint, min bigint, max bigint"
     rows = CommittedBatchTable(f"{state_dir}/table").read(spark, spark.createDataFrame([], schema).schema)
-    latest = _latest_batch_rows(rows, ["name"])
+    latest = _latest_batch_rows(rows, ["name"]).where(F.col("count") > 0)
     return latest.select(
         "name", "count", floor_div(F.col("total"), F.col("count")).alias("average"), "min", "max"
     )
