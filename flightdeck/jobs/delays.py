@@ -264,6 +264,19 @@ FROM flight_delays WHERE origin IS NOT NULL GROUP BY origin
 """
 
 
+def arrival_stats_per_destination_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per destination: flights, timed, late, mean and maximum arrival delay."""
+    return delays.arrival_stats_per_destination_airport(FlightTables(spark, tables_dir).flights)
+
+
+ARRIVAL_STATS_PER_DESTINATION_AIRPORT_SQL = "WITH " + FLIGHT_DELAYS_CTE + """
+SELECT destination, count(*) AS flights, count(arr_delay) AS timed,
+       count(*) FILTER (WHERE arr_delay > 0) AS late, avg(arr_delay) AS mean_delay,
+       max(arr_delay) AS max_delay
+FROM flight_delays WHERE destination IS NOT NULL GROUP BY destination
+"""
+
+
 def delay_stats_per_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (origin, destination): flights, late flights and mean departure delay."""
     return delays.delay_stats_per_route(FlightTables(spark, tables_dir).flights)

@@ -101,6 +101,38 @@ FROM days d LEFT JOIN daily x ON d.carrier_code = x.carrier_code AND d.flight_da
 """
 
 
+def carrier_on_time_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per carrier: the longest run of days without a departure 15 or more minutes late."""
+    return traffic.carrier_on_time_streaks(_flights(spark, tables_dir))
+
+
+CARRIER_ON_TIME_STREAKS_SQL = "WITH " + FLIGHT_DELAYS_CTE + """
+, daily AS (
+  SELECT carrier_code, flight_date, count(*) FILTER (WHERE dep_delay >= 15) AS bad
+  FROM flight_delays WHERE carrier_code IS NOT NULL AND flight_date IS NOT NULL GROUP BY 1, 2)
+, span AS (SELECT carrier_code, min(flight_date) AS lo, max(flight_date) AS hi FROM daily GROUP BY 1)
+, days AS (
+  SELECT carrier_code, lo,
+         CAST(unnest(range(lo::TIMESTAMP, hi::TIMESTAMP + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS flight_date
+  FROM span)
+, clean AS (
+  SELECT d.carrier_code, d.flight_date, d.flight_date - d.lo AS day
+  FROM days d LEFT JOIN daily x ON d.carrier_code = x.carrier_code AND d.flight_date = x.flight_date
+  WHERE coalesce(x.bad, 0) = 0)
+, runs AS (
+  SELECT carrier_code, day - row_number() OVER (PARTITION BY carrier_code ORDER BY day) AS island,
+         flight_date FROM clean)
+, islands AS (
+  SELECT carrier_code, count(*) AS length, min(flight_date) AS streak_start, max(flight_date) AS streak_end
+  FROM runs GROUP BY carrier_code, island)
+, best AS (
+  SELECT * FROM islands
+  QUALIFY row_number() OVER (PARTITION BY carrier_code ORDER BY length DESC, streak_start) = 1)
+SELECT c.carrier_code, coalesce(b.length, 0) AS longest_streak, b.streak_start, b.streak_end
+FROM (SELECT DISTINCT carrier_code FROM daily) c LEFT JOIN best b ON c.carrier_code = b.carrier_code
+"""
+
+
 def carrier_daily_late_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carrier days with far more late departures than the carrier's usual day."""
     return traffic.carrier_daily_late_anomalies(_flights(spark, tables_dir))

@@ -202,8 +202,10 @@ def delay_histogram_per_carrier(flights: DataFrame) -> DataFrame:
     )
 
 
-def _punctuality(flights: DataFrame, keys: list[str], with_max: bool = False) -> DataFrame:
-    delay = delay_minutes(*DEPARTURE)
+def _punctuality(
+    flights: DataFrame, keys: list[str], with_max: bool = False, times: tuple[str, str] = DEPARTURE
+) -> DataFrame:
+    delay = delay_minutes(*times)
     aggs = [
         F.count(F.lit(1)).alias("flights"),
         F.count("delay").alias("timed"),
@@ -221,6 +223,16 @@ def delay_stats_per_origin_airport(flights: DataFrame) -> DataFrame:
     return _punctuality(rows, ["origin"], with_max=True)
 
 
+def arrival_stats_per_destination_airport(flights: DataFrame) -> DataFrame:
+    """Per destination: flights, flights with an arrival delay, late arrivals, mean and max delay.
+
+    The arrival counterpart of the per-origin report: the delay is actual
+    minus scheduled arrival in whole minutes, truncated toward zero.
+    """
+    rows = flights.where(F.col("destination").isNotNull())
+    return _punctuality(rows, ["destination"], with_max=True, times=ARRIVAL)
+
+
 def delay_stats_per_route(flights: DataFrame) -> DataFrame:
     """Per (origin, destination): flights, late flights and mean delay."""
     rows = flights.where(F.col("origin").isNotNull() & F.col("destination").isNotNull())

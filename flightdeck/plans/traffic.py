@@ -115,6 +115,56 @@ def daily_late_flights_moving_average(flights: DataFrame) -> DataFrame:
     return full.withColumn("avg7", F.avg("late").over(w))
 
 
+def carrier_on_time_streaks(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Per carrier: the longest run of consecutive days with no departure ``late_minutes`` late.
+
+    Days run from the carrier's first to its last flight date; a day without
+    flights counts as clean.  Runs are found as islands: on clean days,
+    the day number minus the clean-day rank is constant within a run.  The
+    earliest of equally long runs is reported; a carrier with no clean day
+    has a streak of 0 and null dates.  All windows run over one row per
+    carrier and day, a set bounded by the calendar.
+    """
+    base = flights.where(F.col("carrier_code").isNotNull() & F.col("flight_date").isNotNull())
+    delay = minutes_between(clock_seconds("scheduled_departure"), clock_seconds("actual_departure"))
+    daily = (
+        base.select("carrier_code", "flight_date", delay.alias("delay"))
+        .groupBy("carrier_code", "flight_date")
+        .agg(F.count(F.when(F.col("delay") >= late_minutes, 1)).alias("bad"))
+    )
+    days = (
+        daily.groupBy("carrier_code")
+        .agg(F.min("flight_date").alias("lo"), F.max("flight_date").alias("hi"))
+        .select("carrier_code", "lo", F.explode(F.sequence("lo", "hi")).alias("flight_date"))
+    )
+    clean = (
+        days.join(daily, ["carrier_code", "flight_date"], "left")
+        .where(F.coalesce(F.col("bad"), F.lit(0)) == 0)
+        .select("carrier_code", "flight_date", F.datediff("flight_date", "lo").alias("day"))
+    )
+    w = Window.partitionBy("carrier_code").orderBy("day")
+    runs = (
+        clean.withColumn("island", F.col("day") - F.row_number().over(w))
+        .groupBy("carrier_code", "island")
+        .agg(
+            F.count(F.lit(1)).alias("length"),
+            F.min("flight_date").alias("streak_start"),
+            F.max("flight_date").alias("streak_end"),
+        )
+    )
+    best = runs.groupBy("carrier_code").agg(
+        F.max(F.struct(F.col("length"), F.negative(F.unix_date("streak_start")).alias("_e"),
+                       F.col("streak_start"), F.col("streak_end"))).alias("_b")
+    )
+    carriers = daily.select("carrier_code").distinct()
+    return carriers.join(best, "carrier_code", "left").select(
+        "carrier_code",
+        F.coalesce(F.col("_b.length"), F.lit(0)).cast("bigint").alias("longest_streak"),
+        F.col("_b.streak_start").alias("streak_start"),
+        F.col("_b.streak_end").alias("streak_end"),
+    )
+
+
 def carrier_daily_late_anomalies(flights: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Carrier days whose late count exceeds the carrier's daily mean by ``sigmas`` deviations.
 
