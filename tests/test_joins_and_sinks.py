@@ -1,0 +1,39 @@
+"""Size-checked broadcast hints and the report writer's existing-path modes."""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
+from flightdeck.operators.joins import broadcast_all_if_small, broadcast_if_small
+from flightdeck.sources.sinks import write_delimited
+
+
+def _hinted(df) -> bool:
+    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_broadcast_only_under_the_bound(spark):
+    small = spark.createDataFrame([(i, f"x{i}") for i in range(10)], "k int, v string")
+    assert _hinted(broadcast_if_small(small, max_rows=10))
+    assert not _hinted(broadcast_if_small(small, max_rows=9))
+    a, b = broadcast_all_if_small([small, small.where(F.col("k") < 3)], max_rows=5)
+    assert not _hinted(a) and _hinted(b)
+    facts = spark.range(1000).select((F.col("id") % 10).cast("int").alias("k"))
+    plan = facts.join(broadcast_if_small(small), "k")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+
+
+def test_writer_fails_on_existing_path_unless_overwriting(spark, scratch):
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "name string, n long")
+    path = os.path.join(scratch, f"report-{uuid.uuid4().hex}")
+    write_delimited(df, path, ",", F.col("name"), mode="errorifexists")
+    with pytest.raises(AnalysisException):
+        write_delimited(df, path, ",", F.col("name"), mode="errorifexists")
+    write_delimited(df.where(F.col("n") == 2), path, ",", F.col("name"), mode="overwrite")
+    text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.startswith("part-"))
+    assert text.splitlines() == ["b,2"]
