@@ -36,11 +36,15 @@ def build_session(
     shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
+    """Create or reuse a session with the settings the jobs expect.
+
+    The web UI is off unless ``conf`` turns it on, so batch runs open no
+    port beyond Spark's own internal ones.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    settings = dict(DEFAULT_CONF)
+    settings = {"spark.ui.enabled": "false", **DEFAULT_CONF}
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})

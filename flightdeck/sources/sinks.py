@@ -44,13 +44,18 @@ def numbered_lines(df: DataFrame, sep: str, *order: Column) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a (line_no, line) frame as one text file in line order."""
-    (
-        lines.orderBy("line_no")
-        .select("line")
-        .coalesce(1)
-        .write.mode(mode)
-        .text(path)
-    )
+    single_file(lines, F.col("line_no")).select("line").write.mode(mode).text(path)
+
+
+def single_file(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` in one partition, sorted by ``order``: the rows of one output file.
+
+    One shuffle into a single partition and a local sort give the same file
+    as a global sort, without the sampling job a range partitioning needs.
+    Use it only for report-sized results.
+    """
+    one = df.repartition(1)
+    return one.sortWithinPartitions(*order) if order else one
 
 
 def write_delimited(df: DataFrame, path: str, sep: str, *order: Column, mode: str = "overwrite") -> None:
@@ -59,7 +64,4 @@ def write_delimited(df: DataFrame, path: str, sep: str, *order: Column, mode: st
     ``mode`` is ``"overwrite"`` (replace what ``path`` holds) or
     ``"errorifexists"``.
     """
-    out = df.select(delimited_text(df, sep).alias("line"), *order)
-    if order:
-        out = out.orderBy(*order)
-    out.select("line").coalesce(1).write.mode(mode).text(path)
+    single_file(df, *order).select(delimited_text(df, sep).alias("line")).write.mode(mode).text(path)
