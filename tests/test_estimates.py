@@ -33,7 +33,7 @@ def test_delay_quantiles_within_rank_error(spark, tables_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert ranks, f"{value} is not a delay of {code}"
-            assert min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+            assert min(abs(r - target) for r in ranks) <= 0.01 * n
 
 
 def test_distinct_counts_within_bounds(spark, tables_dir):
