@@ -46,7 +46,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-9,
     max_iter: int = 500,
-    check_every: int = 10,
+    check_every: int = 5,
 ) -> DataFrame:
     """PageRank of ``nodes`` (column ``node``) over weighted ``edges`` (src, dst, weight).
 
