@@ -59,7 +59,9 @@ def read_delimited(
     for pos, (name, kind) in sorted(layout.items()):
         value = F.get(fields, pos)
         if kind == "int":
-            keep = keep & integer_text(value)
-            value = value.cast("int")
+            # The digit test keeps junk off try_cast's slow failure path; the
+            # cast then rejects values that do not fit an int.
+            keep = keep & integer_text(value) & value.try_cast("int").isNotNull()
+            value = value.try_cast("int")
         cols.append(value.alias(name))
     return raw.where(keep).select(*cols)

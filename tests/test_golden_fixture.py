@@ -169,3 +169,14 @@ def test_short_lines_dropped_wide_lines_kept(spark, csv_dir):
     assert sorted(rows(airports)) == [("JFK", "USA"), ("LAX", "USA"), ("YYZ", "Canada")]
     airlines = read(spark, csv_dir, "airlines", delimited.AIRLINES)
     assert "XX" not in [r[0] for r in rows(airlines)]
+
+
+def test_integer_fields_that_overflow_drop_the_line(spark, scratch):
+    # Made-up aircraft rows: one year is too large for an int.
+    path = os.path.join(scratch, "golden", "big_year.csv")
+    with open(path, "w") as f:
+        f.write("tail_number,_c1,manufacturer,_c3,model,_c5,_c6,_c7,year\n")
+        f.write("N1,x,CESSNA,x,172S,x,x,x,1999\n")
+        f.write("N2,x,CESSNA,x,172M,x,x,x,99999999999\n")
+    got = rows(delimited.read_delimited(spark, path, delimited.AIRCRAFT_WITH_YEAR))
+    assert got == [("N1", "CESSNA", "172S", 1999)]
