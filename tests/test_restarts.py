@@ -29,9 +29,31 @@ def _fresh(scratch, name):
     return path
 
 
+def _made_up_feed(spark, data_root):
+    """A feed of several deliveries built from the odd lines (made up for the test).
+
+    File a.csv arrives twice; its later, shorter delivery replaces the first,
+    so lines only in the first delivery must vanish.  b.csv and c.csv arrive
+    once, and every delivery keeps the odd table's repeated rows.
+    """
+    odd = FlightTables(spark, os.path.join(data_root, "odd")).flight_lines
+    start = F.col("received_at")
+    return (
+        odd.where(F.col("line_no") <= 400).select(F.lit("a.csv").alias("file_name"), "line_no", "line", start.alias("received_at"))
+        .unionByName(odd.where(F.col("line_no") > 400).select(
+            F.lit("b.csv").alias("file_name"), "line_no", "line", (start + F.expr("INTERVAL 1 HOUR")).alias("received_at")))
+        .unionByName(odd.where(F.col("line_no") <= 300).select(
+            F.lit("a.csv").alias("file_name"), "line_no", "line", (start + F.expr("INTERVAL 2 HOURS")).alias("received_at")))
+        .unionByName(odd.select(
+            F.lit("c.csv").alias("file_name"), "line_no", "line", (start + F.expr("INTERVAL 3 HOURS")).alias("received_at")))
+    )
+
+
 def test_incremental_load_survives_stops(spark, data_root, scratch):
-    lines = FlightTables(spark, os.path.join(data_root, "odd")).flight_lines
+    lines = _made_up_feed(spark, data_root)
     expected = spark_rows(load_flight_files(lines))
+    assert {r[0] for r in expected} == {"a.csv", "b.csv", "c.csv"}
+    assert max(r[1] for r in expected if r[0] == "a.csv") <= 300
     state = _fresh(scratch, "incremental")
 
     # A run that stops after writing its rows but before committing them.
@@ -42,11 +64,14 @@ def test_incremental_load_survives_stops(spark, data_root, scratch):
     # A run that stops half way through writing its commit record.
     partial = IncrementalFlightLoader(spark, state, deliveries_per_run=3)
     planned = partial.plan_batch(lines)
+    assert planned.count() == 3
     partial.write_batch(lines, planned)
     first = planned.orderBy("received_at", "file_name").limit(1)
     first.write.parquet(f"{state}/done/partial-commit")
 
-    # Restarted runs finish the job.
+    # A run that loads only the first pending delivery, then a restart finishes.
+    one = IncrementalFlightLoader(spark, state, deliveries_per_run=1)
+    assert one.run_once(lines) is True
     resumed = IncrementalFlightLoader(spark, state, deliveries_per_run=2)
     resumed.run_until_done(lines)
     assert_same_rows(spark_rows(resumed.loaded_table()), expected)
@@ -55,6 +80,13 @@ def test_incremental_load_survives_stops(spark, data_root, scratch):
     assert_same_rows(spark_rows(resumed.loaded_table()), expected)
 
 
+def test_incremental_load_matches_one_shot_on_redelivered_feed(spark, data_root, scratch):
+    lines = FlightTables(spark, os.path.join(data_root, "sf0.001")).flight_lines
+    loader = IncrementalFlightLoader(spark, _fresh(scratch, "incremental"), deliveries_per_run=1)
+    assert loader.run_until_done(lines) == 2
+    assert_same_rows(spark_rows(loader.loaded_table()), spark_rows(load_flight_files(lines)))
+
+
 @pytest.fixture(scope="module")
 def landing(data_root, scratch):
     """The odd flights split into four files, shuffled so arrival order is arbitrary."""
