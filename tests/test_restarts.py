@@ -150,3 +150,19 @@ def test_stream_restart_matches_batch(spark, data_root, scratch, landing, job, b
     final = job(spark, tables_dir, state_dir=state, source=source, max_files_per_trigger=1)
     expected = batch(FlightTables(spark, tables_dir))
     assert_same_rows(spark_rows(final), spark_rows(expected))
+
+
+def test_late_records_are_kept_apart(spark, data_root, scratch):
+    from flightdeck.streaming.reports import read_late_flight_records
+
+    tables_dir = os.path.join(data_root, "odd")
+    state = _fresh(scratch, "state")
+    counts = streaming_daily_carrier_flights(spark, tables_dir, state_dir=state)
+    flights = FlightTables(spark, tables_dir).flights.where(
+        F.col("carrier_code").isNotNull() & F.col("flight_date").isNotNull()
+    )
+    deadline = F.timestamp_seconds((F.unix_date("flight_date") + 3) * 86400)
+    late = read_late_flight_records(spark, state)
+    assert_same_rows(spark_rows(late), spark_rows(flights.where(F.col("loaded_at") >= deadline)))
+    total = counts.agg(F.sum("flights")).first()[0] + late.count()
+    assert total == flights.count()
