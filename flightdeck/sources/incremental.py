@@ -77,6 +77,8 @@ class IncrementalFlightLoader:
         done = self.done()
         if done is not None:
             deliveries = deliveries.join(done.select("file_name", "received_at"), ["file_name", "received_at"], "left_anti")
+        if deliveries.isEmpty():
+            return None
         if self.deliveries_per_run:
             deliveries = deliveries.orderBy("received_at", "file_name").limit(self.deliveries_per_run)
         batch_id, attempt = self.next_batch_id(), uuid.uuid4().hex
@@ -85,8 +87,7 @@ class IncrementalFlightLoader:
         )
         path = f"{self.plans_path}/batch-{batch_id}-{attempt}"
         chosen.write.mode("errorifexists").parquet(path)
-        planned = self.spark.read.schema(DONE_SCHEMA).parquet(path)
-        return None if planned.isEmpty() else planned
+        return self.spark.read.schema(DONE_SCHEMA).parquet(path)
 
     def write_batch(self, lines: DataFrame, planned: DataFrame) -> None:
         """Write the typed rows of the planned deliveries as a new attempt."""
