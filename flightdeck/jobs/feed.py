@@ -66,7 +66,8 @@ def load_flight_files(spark: SparkSession, tables_dir: str, output_dir: str | No
 
     Writes the flight table and the quarantine table (one pass, see
     ``sources.flight_files.ingest_flight_files``) under ``output_dir`` and
-    returns the loaded flight table.
+    returns the loaded flight table.  Writing fails rather than replace
+    tables that already exist there.
     """
     out = output_dir or run_folder(spark, "load_flight_files")
     loaded, _ = flight_files.ingest_flight_files(spark, _lines(spark, tables_dir), out)
@@ -114,7 +115,8 @@ def upsert_flight_updates(spark: SparkSession, tables_dir: str, output_dir: str
     """Merge loadable delivered lines into the flight table, newest record per flight id.
 
     The merged table (existing ids updated, new ids inserted) is written as
-    a new table under ``output_dir`` and returned from storage.
+    a new table under ``output_dir`` and returned from storage; writing
+    fails rather than replace a table already there.
     """
     t = FlightTables(spark, tables_dir)
     merged = records.upsert_flight_updates(t.flights, t.flight_lines)

@@ -24,6 +24,8 @@ def fixed_plans(spark: SparkSession):
     The iterated tables are bounded by the node count and already
     partitioned by hand, so adaptive execution has nothing to gain, while
     planning every tiny stage separately dominates the time per iteration.
+    The setting is session-wide: other jobs running concurrently on the
+    same session also plan without adaptive execution until it is restored.
     """
     key = "spark.sql.adaptive.enabled"
     previous = spark.conf.get(key, "true")
