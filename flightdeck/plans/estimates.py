@@ -13,11 +13,13 @@ from flightdeck.operators.sketches import frequent_items
 from flightdeck.plans.delays import with_delay
 
 
-def approx_delay_quantiles_per_carrier(flights: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_delay_quantiles_per_carrier(flights: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per carrier: exact row count and approximate delay median, p90 and p99.
 
     ``percentile_approx`` returns values present in the data whose rank is
-    within ``n / accuracy`` of the exact rank.
+    within ``n / accuracy`` of the exact rank: 0.1% of the carrier's rows by
+    default, ten times inside a 1% rank tolerance, with a summary a tenth
+    the size of the 10,000 setting.
     """
     timed = with_delay(flights.where(F.col("carrier_code").isNotNull()), ["carrier_code"])
     q = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
