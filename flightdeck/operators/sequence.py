@@ -42,11 +42,11 @@ def previous_in_group(
     before = last.select(
         *segment, F.lag("_last").over(Window.partitionBy(*group).orderBy("_part")).alias("_before")
     )
-    firsts = rows.where(F.col("_pos") == 1).join(before, segment, "left")
-    rest = rows.where(F.col("_pos") > 1).withColumn("_before", F.lit(None).cast(before.schema["_before"].dataType))
-    out = firsts.unionByName(rest)
+    # Every row meets its segment's predecessor in one join (the window is
+    # computed once); only a segment's first row uses it.
+    joined = rows.join(before, segment, "left")
     previous = [
         F.when(F.col("_pos") == 1, F.col(f"_before.{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"previous_{c}")
         for c in carry
     ]
-    return out.select(*df.columns, *previous)
+    return joined.select(*df.columns, *previous)
