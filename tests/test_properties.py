@@ -10,7 +10,6 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from flightdeck.functions import clock_seconds, delay_minutes
 from flightdeck.sources.flight_files import line_fields, with_reason
