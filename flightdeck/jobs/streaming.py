@@ -3,7 +3,9 @@
 Each job starts its streaming query with ``availableNow`` (process what is
 there, then stop), waits for it and returns the published result.  Pass the
 same ``state_dir`` again to resume from the checkpoint; pass a ``source``
-folder to stream files arriving somewhere else.
+folder to stream files arriving somewhere else.  Once ``compact_after``
+batches have been published since the last snapshot, the published table
+is compacted so that reading it stays proportional to the result.
 """
 
 from __future__ import annotations
@@ -27,12 +29,13 @@ def _stream(spark: SparkSession, tables_dir: str, source: str | None, max_files:
 
 def streaming_us_airline_delay_stats(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-    source: str | None = None, max_files_per_trigger: int | None = None,
+    source: str | None = None, max_files_per_trigger: int | None = None, compact_after: int = 10,
 ) -> DataFrame:
     """US airline delay statistics kept current while flight records arrive."""
     state = state_dir or run_folder(spark, "streaming_us_airline_delay_stats")
     flights = _stream(spark, tables_dir, source, max_files_per_trigger)
     reports.start_us_airline_delay_stats(flights, FlightTables(spark, tables_dir).airlines, state).awaitTermination()
+    reports.compact_us_airline_delay_stats(spark, state, compact_after)
     return reports.read_us_airline_delay_stats(spark, state)
 
 
@@ -41,12 +44,13 @@ STREAMING_US_AIRLINE_DELAY_STATS_SQL = US_AIRLINE_DELAY_STATS_SQL
 
 def streaming_daily_carrier_flights(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-    source: str | None = None, max_files_per_trigger: int | None = None,
+    source: str | None = None, max_files_per_trigger: int | None = None, compact_after: int = 10,
 ) -> DataFrame:
     """On-time flight records per carrier and flight date, late records kept apart."""
     state = state_dir or run_folder(spark, "streaming_daily_carrier_flights")
     flights = _stream(spark, tables_dir, source, max_files_per_trigger)
     reports.start_daily_carrier_flights(flights, state).awaitTermination()
+    reports.compact_daily_carrier_flights(spark, state, compact_after)
     return reports.read_daily_carrier_flights(spark, state)
 
 
@@ -60,12 +64,13 @@ GROUP BY 1, 2
 
 def streaming_current_flight_state(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-    source: str | None = None, max_files_per_trigger: int | None = None,
+    source: str | None = None, max_files_per_trigger: int | None = None, compact_after: int = 10,
 ) -> DataFrame:
     """The current record of every flight, maintained as records and corrections arrive."""
     state = state_dir or run_folder(spark, "streaming_current_flight_state")
     flights = _stream(spark, tables_dir, source, max_files_per_trigger)
     reports.start_current_flight_state(flights, state).awaitTermination()
+    reports.compact_current_flight_state(spark, state, compact_after)
     return reports.read_current_flight_state(spark, state)
 
 
@@ -74,13 +79,14 @@ STREAMING_CURRENT_FLIGHT_STATE_SQL = CURRENT_FLIGHT_RECORDS_SQL
 
 def streaming_top_cessna_families(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-    source: str | None = None, max_files_per_trigger: int | None = None,
+    source: str | None = None, max_files_per_trigger: int | None = None, compact_after: int = 10,
 ) -> DataFrame:
     """The three most-flown Cessna families, kept current while records arrive."""
     state = state_dir or run_folder(spark, "streaming_top_cessna_families")
     flights = _stream(spark, tables_dir, source, max_files_per_trigger)
     aircraft = FlightTables(spark, tables_dir).aircraft
     reports.start_top_cessna_families(flights, aircraft, state).awaitTermination()
+    reports.compact_top_cessna_families(spark, state, compact_after)
     return reports.read_top_cessna_families(spark, state)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from flightdeck.operators.aggregates import floor_div
@@ -31,12 +32,26 @@ def _start(df: DataFrame, state_dir: str, mode: str, sink, trigger: dict | None)
     return writer.format("parquet").start(sink)
 
 
-def _latest_batch_rows(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Per key, the row published by the latest batch (update-mode results)."""
+def _latest_by_batch(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Per key, the row published by the latest batch (update-mode results), ``_batch`` kept."""
     columns = [c for c in rows.columns if c != "_batch"]
-    keyed = rows.withColumn("_key", F.struct(*key))
-    best = keyed.groupBy("_key").agg(F.max(ranking_struct(["_batch"], columns)).alias("_best"))
-    return best.select(*unpack_ranking(F.col("_best"), columns))
+    best = rows.groupBy(*key).agg(F.max(ranking_struct(["_batch"], columns)).alias("_best"))
+    return best.select(*unpack_ranking(F.col("_best"), columns + ["_batch"]))
+
+
+def _latest_batch_rows(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Per key, the row published by the latest batch, without ``_batch``."""
+    return _latest_by_batch(rows, key).drop("_batch")
+
+
+def compact_if_due(
+    spark: SparkSession, table: CommittedBatchTable, schema, reduce, min_batches: int = 10
+) -> bool:
+    """Snapshot ``table`` once ``min_batches`` batches have accumulated since the last snapshot."""
+    if table.batches_since_snapshot(spark, schema) < min_batches:
+        return False
+    table.compact(spark, schema, reduce)
+    return True
 
 
 # US airline delay statistics -------------------------------------------------
@@ -63,10 +78,21 @@ def start_us_airline_delay_stats(
     return _start(sums, state_dir, "update", CommittedBatchTable(f"{state_dir}/table"), trigger)
 
 
+_DELAY_STATS = T.StructType(
+    [T.StructField("name", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in ("count", "total", "min", "max")]
+)
+
+
+def compact_us_airline_delay_stats(spark: SparkSession, state_dir: str, min_batches: int = 10) -> bool:
+    """Snapshot the published statistics: the latest row per airline name."""
+    table = CommittedBatchTable(f"{state_dir}/table")
+    return compact_if_due(spark, table, _DELAY_STATS, lambda rows: _latest_by_batch(rows, ["name"]), min_batches)
+
+
 def read_us_airline_delay_stats(spark: SparkSession, state_dir: str) -> DataFrame:
     """The latest published statistics: name, count, average (floor), min, max."""
-    schema = "name string, count bigint, total bigint, min bigint, max bigint"
-    rows = CommittedBatchTable(f"{state_dir}/table").read(spark, spark.createDataFrame([], schema).schema)
+    rows = CommittedBatchTable(f"{state_dir}/table").read(spark, _DELAY_STATS)
     latest = _latest_batch_rows(rows, ["name"]).where(F.col("count") > 0)
     return latest.select(
         "name", "count", floor_div(F.col("total"), F.col("count")).alias("average"), "min", "max"
@@ -117,11 +143,31 @@ def start_daily_carrier_flights(
     return writer.foreachBatch(publish).start()
 
 
+_DAILY_COUNTS = T.StructType(
+    [
+        T.StructField("carrier_code", T.StringType()),
+        T.StructField("flight_date", T.DateType()),
+        T.StructField("flights", T.LongType()),
+    ]
+)
+
+
+def _sum_daily(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("carrier_code", "flight_date").agg(
+        F.sum("flights").cast("bigint").alias("flights"), F.max("_batch").alias("_batch")
+    )
+
+
+def compact_daily_carrier_flights(spark: SparkSession, state_dir: str, min_batches: int = 10) -> bool:
+    """Snapshot the partial counts: one summed row per (carrier, day)."""
+    table = CommittedBatchTable(f"{state_dir}/table")
+    return compact_if_due(spark, table, _DAILY_COUNTS, _sum_daily, min_batches)
+
+
 def read_daily_carrier_flights(spark: SparkSession, state_dir: str) -> DataFrame:
     """On-time records per (carrier_code, flight_date): the sum of committed partial counts."""
-    schema = spark.createDataFrame([], "carrier_code string, flight_date date, flights bigint").schema
-    rows = CommittedBatchTable(f"{state_dir}/table").read(spark, schema)
-    return rows.groupBy("carrier_code", "flight_date").agg(F.sum("flights").cast("bigint").alias("flights"))
+    rows = CommittedBatchTable(f"{state_dir}/table").read(spark, _DAILY_COUNTS)
+    return _sum_daily(rows).drop("_batch")
 
 
 def read_late_flight_records(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -151,6 +197,16 @@ def start_current_flight_state(flights: DataFrame, state_dir: str, trigger: dict
     return _start(rows, state_dir, "update", CommittedBatchTable(f"{state_dir}/table"), trigger)
 
 
+def compact_current_flight_state(spark: SparkSession, state_dir: str, min_batches: int = 10) -> bool:
+    """Snapshot the state table: the newest published record per flight id."""
+    table = CommittedBatchTable(f"{state_dir}/table")
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, "flight_id", _VERSION_ORDER, _COLUMNS + ["_batch"])
+
+    return compact_if_due(spark, table, FLIGHTS, newest, min_batches)
+
+
 def read_current_flight_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The state table: one row per flight id, all 13 flight columns."""
     rows = CommittedBatchTable(f"{state_dir}/table").read(spark, FLIGHTS)
@@ -187,12 +243,24 @@ def start_top_cessna_families(
     return writer.foreachBatch(publish).start()
 
 
+_TOP_FAMILIES = T.StructType([T.StructField("model", T.StringType()), T.StructField("flights", T.LongType())])
+
+
+def _last_batch(rows: DataFrame) -> DataFrame:
+    last = rows.agg(F.max("_batch").alias("_batch"))
+    return rows.join(last, "_batch", "left_semi")
+
+
+def compact_top_cessna_families(spark: SparkSession, state_dir: str, min_batches: int = 10) -> bool:
+    """Snapshot the published top families: the rows of the latest batch."""
+    table = CommittedBatchTable(f"{state_dir}/table")
+    return compact_if_due(spark, table, _TOP_FAMILIES, _last_batch, min_batches)
+
+
 def read_top_cessna_families(spark: SparkSession, state_dir: str) -> DataFrame:
     """The top families published by the latest committed batch."""
-    schema = spark.createDataFrame([], "model string, flights bigint").schema
-    rows = CommittedBatchTable(f"{state_dir}/table").read(spark, schema)
-    last = rows.agg(F.max("_batch").alias("_batch"))
-    return rows.join(last, "_batch", "left_semi").select("model", "flights")
+    rows = CommittedBatchTable(f"{state_dir}/table").read(spark, _TOP_FAMILIES)
+    return _last_batch(rows).select("model", "flights")
 
 
 # Long delay alerts ---------------------------------------------------------------

@@ -7,11 +7,20 @@ a one-row commit record.  Readers keep, per batch id, only the
 smallest committed attempt, so a batch is read exactly once however often
 it ran, and an attempt that stopped before its commit record is never
 read.  Nothing is overwritten or deleted.
+
+The table is a log of batch outputs, so reading it costs more as batches
+accumulate.  ``compact`` bounds that: it reduces everything up to the
+latest batch with a report-specific reducer and writes the result as a
+snapshot with its own commit record.  Readers then combine the newest
+committed snapshot with the batches after it.  The reducer must give the
+same answer when applied again to its own output plus later batches
+(latest row per key, sums, maxima all do).
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +30,9 @@ from pyspark.sql import types as T
 COMMIT_SCHEMA = T.StructType(
     [T.StructField("_batch", T.LongType()), T.StructField("_attempt", T.StringType())]
 )
+SNAPSHOT_SCHEMA = T.StructType(
+    [T.StructField("_upto", T.LongType()), T.StructField("_attempt", T.StringType())]
+)
 
 
 class CommittedBatchTable:
@@ -40,8 +52,7 @@ class CommittedBatchTable:
             "errorifexists"
         ).parquet(f"{self.path}/commits/{name}")
 
-    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Committed rows (with ``_batch``) of every batch, each batch once."""
+    def _batches(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         full = T.StructType(list(schema.fields) + [COMMIT_SCHEMA.fields[0], COMMIT_SCHEMA.fields[1]])
         try:
             commits = spark.read.option("recursiveFileLookup", "true").schema(COMMIT_SCHEMA).parquet(
@@ -52,3 +63,55 @@ class CommittedBatchTable:
             return spark.createDataFrame([], full).drop("_attempt")
         chosen = commits.groupBy("_batch").agg(F.min("_attempt").alias("_attempt"))
         return data.join(chosen, ["_batch", "_attempt"], "left_semi").drop("_attempt")
+
+    def latest_snapshot(self, spark: SparkSession) -> tuple[int, str] | None:
+        """(last batch covered, attempt) of the newest committed snapshot, if any."""
+        try:
+            commits = spark.read.option("recursiveFileLookup", "true").schema(SNAPSHOT_SCHEMA).parquet(
+                f"{self.path}/snapshot_commits"
+            )
+        except AnalysisException:
+            return None
+        row = commits.orderBy(F.col("_upto").desc(), F.col("_attempt")).first()
+        return None if row is None else (int(row["_upto"]), row["_attempt"])
+
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """Committed rows (with ``_batch``): the newest snapshot, then each later batch once."""
+        batches = self._batches(spark, schema)
+        snapshot = self.latest_snapshot(spark)
+        if snapshot is None:
+            return batches
+        upto, attempt = snapshot
+        full = T.StructType(list(schema.fields) + [COMMIT_SCHEMA.fields[0]])
+        rows = spark.read.schema(full).parquet(f"{self.path}/snapshots/{upto}-{attempt}")
+        return rows.unionByName(batches.where(F.col("_batch") > upto))
+
+    def batches_since_snapshot(self, spark: SparkSession, schema: T.StructType) -> int:
+        """How many committed batches a reader combines beyond the newest snapshot."""
+        snapshot = self.latest_snapshot(spark)
+        batches = self._batches(spark, schema)
+        if snapshot is not None:
+            batches = batches.where(F.col("_batch") > snapshot[0])
+        return batches.select("_batch").distinct().count()
+
+    def compact(
+        self, spark: SparkSession, schema: T.StructType, reduce: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Write a snapshot of ``reduce`` over everything committed so far.
+
+        ``reduce`` takes and returns rows with the table's columns and
+        ``_batch``.  Batches committed while the snapshot is written are
+        simply read after it.
+        """
+        current = self.read(spark, schema)
+        upto = current.agg(F.max("_batch")).first()[0]
+        if upto is None:
+            return
+        attempt = uuid.uuid4().hex
+        reduced = reduce(current.where(F.col("_batch") <= upto))
+        reduced.select(*schema.names, "_batch").write.mode("errorifexists").parquet(
+            f"{self.path}/snapshots/{upto}-{attempt}"
+        )
+        spark.createDataFrame([(int(upto), attempt)], SNAPSHOT_SCHEMA).coalesce(1).write.mode(
+            "errorifexists"
+        ).parquet(f"{self.path}/snapshot_commits/{upto}-{attempt}")

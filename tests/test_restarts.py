@@ -166,3 +166,36 @@ def test_late_records_are_kept_apart(spark, data_root, scratch):
     assert_same_rows(spark_rows(late), spark_rows(flights.where(F.col("loaded_at") >= deadline)))
     total = counts.agg(F.sum("flights")).first()[0] + late.count()
     assert total == flights.count()
+
+
+@pytest.mark.parametrize(
+    "job,batch",
+    [
+        (streaming_us_airline_delay_stats, lambda t: delays.airline_delay_stats(t.flights, t.airlines)),
+        (streaming_current_flight_state, lambda t: delays.current_flights(t.flights)),
+        (streaming_top_cessna_families, lambda t: families.top_families(t.flights, t.aircraft)),
+        (
+            streaming_daily_carrier_flights,
+            lambda t: t.flights.where(
+                F.col("carrier_code").isNotNull()
+                & F.col("flight_date").isNotNull()
+                & (F.col("loaded_at") < F.timestamp_seconds((F.unix_date("flight_date") + 3) * 86400))
+            )
+            .groupBy("carrier_code", "flight_date")
+            .agg(F.count(F.lit(1)).alias("flights")),
+        ),
+    ],
+    ids=["delay_stats", "current_state", "top_families", "daily_counts"],
+)
+def test_compacted_tables_read_the_same(spark, data_root, scratch, landing, job, batch):
+    tables_dir = os.path.join(data_root, "odd")
+    source = _fresh(scratch, "source")
+    state = _fresh(scratch, "state")
+    _deliver(landing, 2, source)
+    # Compact after every run, so the second run reads a snapshot plus newer batches.
+    job(spark, tables_dir, state_dir=state, source=source, max_files_per_trigger=1, compact_after=1)
+    assert os.path.isdir(os.path.join(state, "table", "snapshots"))
+    _deliver(landing, 4, source)
+    final = job(spark, tables_dir, state_dir=state, source=source, max_files_per_trigger=1, compact_after=100)
+    expected = batch(FlightTables(spark, tables_dir))
+    assert_same_rows(spark_rows(final), spark_rows(expected))
