@@ -66,8 +66,10 @@ def us_airline_delay_stats(
     """Per US airline name: count, integer average, min and max departure delay.
 
     Late means at least one whole minute.  The result is checkpointed once,
-    written as one tab-separated file in name order (no header, replacing an
-    earlier report) under ``<output_dir>/us_airline_delay_stats`` and returned.
+    written as one tab-separated file in name order (no header) under
+    ``<output_dir>/us_airline_delay_stats`` and returned.  ``output_dir``
+    defaults to a new folder for this run; an existing report is never
+    replaced.
     """
     t = FlightTables(spark, tables_dir)
     result = delays.airline_delay_stats(t.flights, t.airlines, country).checkpoint()

@@ -17,9 +17,10 @@ def top_cessna_families(
     """The three Cessna model families with the most flights, written as a CSV report.
 
     Aircraft need maker ``CESSNA`` exactly, a model and a valid integer
-    build year.  The result is checkpointed once and both written to
-    ``<output_dir>/top_cessna_families`` (comma-separated, no header,
-    replacing an earlier report) and returned.
+    build year.  The result is checkpointed once, then written to
+    ``<output_dir>/top_cessna_families`` (comma-separated, no header) and
+    returned.  ``output_dir`` defaults to a new folder for this run; an
+    existing report is never replaced.
     """
     t = FlightTables(spark, tables_dir)
     result = families.top_families(t.flights, t.aircraft, "CESSNA", k, require_year=True)

@@ -47,8 +47,10 @@ def us_airline_top_types(
 
     ``country`` is the airport country (default ``USA``).  The result is
     checkpointed once, written as one tab-separated file ordered by airline
-    with lists rendered ``[a, b, c]`` (no header, replacing an earlier
-    report) under ``<output_dir>/us_airline_top_types`` and returned.
+    with lists rendered ``[a, b, c]`` (no header) under
+    ``<output_dir>/us_airline_top_types`` and returned.  ``output_dir``
+    defaults to a new folder for this run; an existing report is never
+    replaced.
     """
     result = fleet.airline_top_types(*_tables(spark, tables_dir), country=country, k=k).checkpoint()
     out = output_dir or run_folder(spark, "us_airline_top_types")
