@@ -5,7 +5,9 @@ Every ``start_*`` function starts a streaming query writing to
 ``checkpoint`` and the published results under ``table``.  Restarting with
 the same ``state_dir`` resumes where the last committed micro-batch ended,
 so no record counts twice.  Every ``read_*`` function returns the current
-published result as a batch DataFrame.
+published result as a batch DataFrame, and every ``compact_*`` function
+snapshots it once enough batches have accumulated, so reading stays
+proportional to the result rather than to the number of batches.
 """
 
 from __future__ import annotations
