@@ -13,6 +13,11 @@ def approx_delay_quantiles_per_carrier(spark: SparkSession, tables_dir: str) ->
     return estimates.approx_delay_quantiles_per_carrier(FlightTables(spark, tables_dir).flights)
 
 
+def route_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route with 20 or more timed departures: approximate median and p90 delay."""
+    return estimates.route_delay_quantiles(FlightTables(spark, tables_dir).flights)
+
+
 def approx_distinct_tails_per_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per carrier: approximate number of distinct aircraft flown."""
     return estimates.approx_distinct_tails_per_carrier(FlightTables(spark, tables_dir).flights)

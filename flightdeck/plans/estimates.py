@@ -36,6 +36,33 @@ def approx_delay_quantiles_per_carrier(flights: DataFrame, accuracy: int = 1_000
     )
 
 
+def route_delay_quantiles(flights: DataFrame, min_flights: int = 20, accuracy: int = 1_000) -> DataFrame:
+    """Per route with at least ``min_flights`` timed departures: count, approximate median and p90.
+
+    Routes are exact (origin, destination) pairs.  Quantiles are values
+    present in the data whose rank is within ``n / accuracy`` of the exact
+    rank; small routes are left out because two percentiles of a handful of
+    delays say little.
+    """
+    timed = with_delay(
+        flights.where(F.col("origin").isNotNull() & F.col("destination").isNotNull()),
+        ["origin", "destination"],
+    )
+    q = F.percentile_approx("delay", [0.5, 0.9], accuracy)
+    return (
+        timed.groupBy("origin", "destination")
+        .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+        .where(F.col("n") >= min_flights)
+        .select(
+            "origin",
+            "destination",
+            "n",
+            F.col("q")[0].cast("bigint").alias("p50"),
+            F.col("q")[1].cast("bigint").alias("p90"),
+        )
+    )
+
+
 def approx_distinct_tails_per_carrier(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per carrier: HyperLogLog++ estimate of distinct tail numbers (relative s.d. ``rsd``)."""
     return (

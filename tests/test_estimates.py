@@ -36,6 +36,25 @@ def test_delay_quantiles_within_rank_error(spark, tables_dir):
             assert min(abs(r - target) for r in ranks) <= 0.01 * n
 
 
+def test_route_quantiles_within_rank_error(spark, tables_dir):
+    got = {(r.origin, r.destination): r for r in estimates.route_delay_quantiles(spark, tables_dir).collect()}
+    sorted_delays = duck_rows(
+        tables_dir,
+        "WITH " + FLIGHT_DELAYS_CTE + " SELECT origin, destination, list(dep_delay ORDER BY dep_delay) "
+        "FROM flight_delays WHERE origin IS NOT NULL AND destination IS NOT NULL AND dep_delay IS NOT NULL "
+        "GROUP BY 1, 2 HAVING count(*) >= 20",
+    )
+    assert len(got) == len(sorted_delays)
+    for origin, destination, values in sorted_delays:
+        row = got[(origin, destination)]
+        n = len(values)
+        assert row.n == n
+        for q, value in [(0.5, row.p50), (0.9, row.p90)]:
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == value]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
 def test_distinct_counts_within_bounds(spark, tables_dir):
     exact_tails = dict(duck_rows(tables_dir, "SELECT carrier_code, count(DISTINCT tail_number) FROM flights "
                                  "WHERE carrier_code IS NOT NULL AND tail_number IS NOT NULL GROUP BY 1"))
