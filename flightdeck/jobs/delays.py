@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.plans import delays
-from flightdeck.session import run_folder
+from flightdeck.session import checkpointed, run_folder
 from flightdeck.sources.sinks import numbered_lines, write_delimited, write_lines
 from flightdeck.sources.tables import FlightTables
 
@@ -72,7 +72,7 @@ def us_airline_delay_stats(
     replaced.
     """
     t = FlightTables(spark, tables_dir)
-    result = delays.airline_delay_stats(t.flights, t.airlines, country).checkpoint()
+    result = delays.airline_delay_stats(t.flights, t.airlines, country).transform(checkpointed)
     out = output_dir or run_folder(spark, "us_airline_delay_stats")
     write_delimited(result, f"{out}/us_airline_delay_stats", "\t", F.col("name"))
     return result
@@ -91,7 +91,7 @@ def us_delay_report_file_lines(
     """
     t = FlightTables(spark, tables_dir)
     stats = delays.airline_delay_stats(t.flights, t.airlines)
-    lines = numbered_lines(stats, "\t", F.col("name")).checkpoint()
+    lines = numbered_lines(stats, "\t", F.col("name")).transform(checkpointed)
     out = output_dir or run_folder(spark, "us_delay_report_file_lines")
     write_lines(lines, f"{out}/us_airline_delay_stats")
     return lines

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.plans import families
-from flightdeck.session import run_folder
+from flightdeck.session import checkpointed, run_folder
 from flightdeck.sources.sinks import numbered_lines, write_delimited, write_lines
 from flightdeck.sources.tables import FlightTables
 
@@ -24,7 +24,7 @@ def top_cessna_families(
     """
     t = FlightTables(spark, tables_dir)
     result = families.top_families(t.flights, t.aircraft, "CESSNA", k, require_year=True)
-    result = result.checkpoint()
+    result = result.transform(checkpointed)
     out = output_dir or run_folder(spark, "top_cessna_families")
     write_delimited(result, f"{out}/top_cessna_families", ",", F.col("flights").desc(), F.col("model"))
     return result
@@ -49,7 +49,7 @@ def top_cessna_families_file_lines(
     """
     t = FlightTables(spark, tables_dir)
     result = families.top_families(t.flights, t.aircraft, "CESSNA", k, require_year=True)
-    lines = numbered_lines(result, ",", F.col("flights").desc(), F.col("model")).checkpoint()
+    lines = numbered_lines(result, ",", F.col("flights").desc(), F.col("model")).transform(checkpointed)
     out = output_dir or run_folder(spark, "top_cessna_families_file_lines")
     write_lines(lines, f"{out}/top_cessna_families")
     return lines

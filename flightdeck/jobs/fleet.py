@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.plans import fleet
-from flightdeck.session import run_folder
+from flightdeck.session import checkpointed, run_folder
 from flightdeck.sources.sinks import numbered_lines, write_delimited, write_lines
 from flightdeck.sources.tables import FlightTables
 
@@ -52,7 +52,7 @@ def us_airline_top_types(
     defaults to a new folder for this run; an existing report is never
     replaced.
     """
-    result = fleet.airline_top_types(*_tables(spark, tables_dir), country=country, k=k).checkpoint()
+    result = fleet.airline_top_types(*_tables(spark, tables_dir), country=country, k=k).transform(checkpointed)
     out = output_dir or run_folder(spark, "us_airline_top_types")
     write_delimited(result, f"{out}/us_airline_top_types", "\t", F.col("airline"))
     return result
@@ -69,7 +69,7 @@ def us_airline_top_types_file_lines(
     One line ``<airline>\t[type, type, ...]`` per airline in binary name order.
     """
     result = fleet.airline_top_types(*_tables(spark, tables_dir), country="USA", k=5)
-    lines = numbered_lines(result, "\t", F.col("airline")).checkpoint()
+    lines = numbered_lines(result, "\t", F.col("airline")).transform(checkpointed)
     out = output_dir or run_folder(spark, "us_airline_top_types_file_lines")
     write_lines(lines, f"{out}/us_airline_top_types")
     return lines

@@ -16,6 +16,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightdeck.session import checkpointed
+
 
 @contextmanager
 def fixed_plans(spark: SparkSession):
@@ -72,10 +74,10 @@ def pagerank(
         edges.join(out_weight, "src")
         .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
         .repartition(parts, "src")
-        .checkpoint()
+        .transform(checkpointed)
     )
-    zero = nodes.select("node", F.lit(0.0).alias("c")).checkpoint()
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).repartition(parts, "node").checkpoint()
+    zero = nodes.select("node", F.lit(0.0).alias("c")).transform(checkpointed)
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).repartition(parts, "node").transform(checkpointed)
     with fixed_plans(spark):
         previous = ranks
         for i in range(1, max_iter + 1):
@@ -89,7 +91,7 @@ def pagerank(
                 .agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("rank"))
             )
             if i % check_every == 0 or i == max_iter:
-                ranks = ranks.checkpoint()
+                ranks = ranks.transform(checkpointed)
                 change = (
                     ranks.join(previous.withColumnRenamed("rank", "_prev"), "node")
                     .agg(F.sum(F.abs(F.col("rank") - F.col("_prev"))))
@@ -110,13 +112,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     largest component diameter.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    both = both.distinct().transform(checkpointed)
+    labels = nodes.select("node", F.col("node").alias("label")).transform(checkpointed)
     for _ in range(max_iter):
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
         )
-        nxt = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        nxt = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).transform(checkpointed)
         changed = (
             nxt.join(labels.withColumnRenamed("label", "_prev"), "node")
             .where(F.col("label") != F.col("_prev"))
@@ -131,9 +133,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
 
 def bfs_hops(edges: DataFrame, start: str, max_iter: int = 10_000) -> DataFrame:
     """(node, hops): fewest directed edges from ``start`` to every reachable node."""
-    adjacency = edges.select("src", "dst").distinct().checkpoint()
+    adjacency = edges.select("src", "dst").distinct().transform(checkpointed)
     spark = edges.sparkSession
-    visited = spark.createDataFrame([(start, 0)], "node string, hops int").checkpoint()
+    visited = spark.createDataFrame([(start, 0)], "node string, hops int").transform(checkpointed)
     frontier = visited
     for depth in range(1, max_iter + 1):
         reached = (
@@ -143,10 +145,10 @@ def bfs_hops(edges: DataFrame, start: str, max_iter: int = 10_000) -> DataFrame:
             .distinct()
             .join(visited, "node", "left_anti")
             .select("node", F.lit(depth).alias("hops"))
-            .checkpoint()
+            .transform(checkpointed)
         )
         if reached.isEmpty():
             break
-        visited = visited.unionByName(reached).checkpoint()
+        visited = visited.unionByName(reached).transform(checkpointed)
         frontier = reached
     return visited

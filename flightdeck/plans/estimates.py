@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.operators.sketches import frequent_items
 from flightdeck.plans.delays import with_delay
+from flightdeck.session import checkpointed
 
 
 def approx_delay_quantiles_per_carrier(flights: DataFrame, accuracy: int = 1_000) -> DataFrame:
@@ -92,7 +93,7 @@ def frequent_tail_numbers(flights: DataFrame, share: float = 0.002, capacity: in
     then reported, and none with fewer than ``share / 2 * N`` rows can be,
     as long as ``capacity + 1 >= 4 / share`` (2000 for 0.2%).
     """
-    summary = frequent_items(flights, "tail_number", capacity).checkpoint()
+    summary = frequent_items(flights, "tail_number", capacity).transform(checkpointed)
     total = summary.where(F.col("item").isNull()).select("seen").first()
     n = 0 if total is None else int(total[0])
     threshold = 0.75 * share * n

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.operators import graph
 from flightdeck.operators.ranking import top_k
+from flightdeck.session import checkpointed
 
 
 def _present(c: str):
@@ -37,14 +38,14 @@ def airports_in_network(flights: DataFrame) -> DataFrame:
 
 def airport_pagerank(flights: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of every airport over the flight-weighted route graph (ranks sum to 1)."""
-    nodes = airports_in_network(flights).checkpoint()
+    nodes = airports_in_network(flights).transform(checkpointed)
     ranks = graph.pagerank(nodes, route_edges(flights), damping)
     return ranks.select(F.col("node").alias("airport"), "rank")
 
 
 def route_network_components(flights: DataFrame) -> DataFrame:
     """Per airport: its connected group (named by the smallest code) and the group size."""
-    nodes = airports_in_network(flights).checkpoint()
+    nodes = airports_in_network(flights).transform(checkpointed)
     labels = graph.connected_components(nodes, route_edges(flights))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(F.col("node").alias("airport"), "component", "size")
