@@ -6,8 +6,9 @@ Every job takes ``(spark, tables_dir)`` and reads whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightdeck.llm import packing, token_files
+from flightdeck.llm import line_dedup, packing, quality, token_files
 from flightdeck.llm.encoding import read_tokenizer
 from flightdeck.session import run_folder
 
@@ -31,3 +32,16 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None
     """Pack all documents into as few 1024-token training sequences as possible."""
     documents = read_table(spark, tables_dir, "documents")
     return packing.pack_documents(documents, read_tokenizer(tokenizer, "byte_bpe_50k.json"), END_ID)
+
+
+def common_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once lines found in many documents go."""
+    documents = read_table(spark, tables_dir, "documents")
+    kept = line_dedup.without_common_lines(documents, line_dedup.index_lines(documents))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether it is worth keeping."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return quality.quality_verdicts(documents, read_table(spark, tables_dir, "labels")).drop("text")
