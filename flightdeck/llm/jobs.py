@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm import line_dedup, packing, quality, token_files
+from flightdeck.llm import line_dedup, near_dedup, packing, quality, token_files
 from flightdeck.llm.encoding import read_tokenizer
 from flightdeck.session import run_folder
 
@@ -45,3 +45,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is worth keeping."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return quality.quality_verdicts(documents, read_table(spark, tables_dir, "labels")).drop("text")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates that every document belongs to."""
+    return near_dedup.near_duplicate_classes(read_table(spark, tables_dir, "documents"))

@@ -90,8 +90,11 @@ class TextChunk:
         return total[self.bounds[1:]] - total[self.bounds[:-1]]
 
 
-def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[TextChunk]:
-    """Whole texts in chunks of about ``chunk_bytes``; null texts are empty, longer texts stand alone."""
+def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES, together: int = 1) -> Iterator[TextChunk]:
+    """Whole texts in chunks of about ``chunk_bytes``, every ``together`` of them in one chunk.
+
+    Null texts are empty; longer texts stand alone.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -100,8 +103,8 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Tex
     content = np.frombuffer(data, dtype="uint8") if data else np.empty(0, dtype="uint8")
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + chunk_bytes, side="right")) - 1)
-        last = min(last, len(texts))
+        last = int(np.searchsorted(bounds, bounds[first] + chunk_bytes, side="right")) - 1
+        last = min(max(first + together, last - last % together), len(texts))
         yield TextChunk(first, content[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])
         first = last
 
