@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm import line_dedup, near_dedup, packing, quality, token_files
+from flightdeck.llm import decontamination, line_dedup, near_dedup, packing, quality, token_files
 from flightdeck.llm.encoding import read_tokenizer
 from flightdeck.session import run_folder
 
@@ -50,3 +50,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near duplicates that every document belongs to."""
     return near_dedup.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    documents, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.benchmark_matches(documents, items)
