@@ -24,9 +24,11 @@ OVERLAP = 0.8
 # Share of an item's BM25 weight that a passage must hold; an item that overlaps by OVERLAP has more.
 MIN_SCORE = 0.6
 K1, B = 1.2, 0.75
-BLOCK_ITEMS = 64
+BLOCK_ITEMS = 8
+# Words in more items than this are common.
+COMMON_ITEMS = 32
 # Items that one index sent to the executors holds at most; more items take further indexes.
-INDEX_ITEMS = 20_000
+INDEX_ITEMS = 4_000
 
 
 def word_hashes(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
@@ -67,6 +69,30 @@ class PassageIndex:
             [max(scores[i : i + BLOCK_ITEMS]) for i in range(0, len(scores), BLOCK_ITEMS)] for _, scores in self.postings
         ]
         self.highest = np.array([max(blocks) for blocks in self.blocks])
+        self._prepare_bounds(holders)
+
+    def _prepare_bounds(self, holders: np.ndarray) -> None:
+        """Postings of the rarer words by block, and what the common ones can add to any item of a block."""
+        highest, common = {}, np.zeros(len(self.ids))
+        for term, (items, scores) in enumerate(self.postings):
+            if holders[term] > COMMON_ITEMS:
+                common[list(items)] += scores
+            for item, score in zip(items, scores) if holders[term] <= COMMON_ITEMS else ():
+                key = (term, item // BLOCK_ITEMS)
+                highest[key] = max(score, highest.get(key, 0.0))
+        keys = np.array(sorted(highest), dtype="int64").reshape(-1, 2)
+        self.rare_blocks, self.rare_scores = keys[:, 1], np.array([highest[tuple(key)] for key in keys.tolist()])
+        self.rare_starts = np.searchsorted(keys[:, 0], np.arange(len(self.terms) + 1))
+        self.common = np.maximum.reduceat(common, np.arange(0, len(common), BLOCK_ITEMS))
+
+    def promising(self, half: np.ndarray, term: np.ndarray, halves: int) -> np.ndarray:
+        """Passages with a block of items that might score enough, from the distinct words of each half."""
+        sizes = self.rare_starts[term + 1] - self.rare_starts[term]
+        at = np.repeat(self.rare_starts[term] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        blocks = len(self.common)
+        cells = np.repeat(half, sizes) * blocks + self.rare_blocks[at]
+        scores = np.bincount(cells, self.rare_scores[at], minlength=(halves + 1) * blocks).reshape(-1, blocks)
+        return np.flatnonzero((scores[:-1] + scores[1:] + self.common >= MIN_SCORE).any(axis=1))
 
     def search(self, terms: list[int], least: float) -> list[tuple[int, float]]:
         """Every item that scores at least ``least`` for the distinct ``terms``."""
@@ -125,9 +151,8 @@ class PassageIndex:
         keys = np.unique(half * len(self.terms) + term[known])
         half, term = keys // len(self.terms), keys % len(self.terms)
         # A passage is a half and the next one; each text has an empty half at its end.
-        bound = np.bincount(half, self.highest[term], minlength=before[-1] + 1)
         bounds = np.searchsorted(half, np.arange(before[-1] + 2))
-        for passage in np.flatnonzero(bound[:-1] + bound[1:] >= MIN_SCORE):
+        for passage in self.promising(half, term, int(before[-1])):
             text = int(np.searchsorted(before, passage, side="right")) - 1
             if passage + 1 == before[text + 1]:
                 continue
