@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm import decontamination, line_dedup, near_dedup, packing, quality, token_files
+from flightdeck.llm import decontamination, line_dedup, near_dedup, packing, personal_data, quality, token_files
 from flightdeck.llm.encoding import read_tokenizer
 from flightdeck.session import run_folder
 
@@ -56,3 +56,19 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document."""
     documents, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     return decontamination.benchmark_matches(documents, items)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much personal data every document holds, and where.
+
+    ``base_sha256`` covers the kinds written out in full, ``spans`` all kinds.
+    """
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    spans, plain = F.col("personal_data"), ["email", "ip", "card", "phone"]
+    of = lambda kinds: F.filter(spans, lambda s: s["kind"].isin(kinds))
+    return found.select(
+        "doc_id",
+        *(F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in plain),
+        F.sha2(personal_data.span_list(of(plain)), 256).alias("base_sha256"),
+        personal_data.span_list(spans).alias("spans"),
+    )

@@ -131,7 +131,7 @@ def _kind(kind: int) -> list:
 def _changed(index: LineIndex, references: DataFrame) -> LineIndex:
     """The index after its references changed: only keys that became common, or ceased to be, touch the filters."""
     common, key = _common(references, index.min_documents), ["high", "low"]
-    entry = lambda rows, kind: rows.select(_shard(index.shards), F.col("low").alias("key"), *_kind(kind))
+    entry = lambda rows, kind: rows.select(_shard(index.shards), F.col("low").alias("key"), *_kind(kind))
     changes = (
         index.filters.select("shard", F.lit(0).cast("long").alias("key"), F.lit(0).alias("kind"), "filter")
         .unionByName(entry(index.common.join(common, key, "left_anti"), -1))
