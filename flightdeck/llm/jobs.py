@@ -8,7 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm import decontamination, line_dedup, near_dedup, packing, personal_data, quality, token_files
+from flightdeck.llm import (
+    decontamination,
+    line_dedup,
+    near_dedup,
+    packing,
+    personal_data,
+    quality,
+    repeated_strings,
+    token_files,
+)
 from flightdeck.llm.encoding import read_tokenizer
 from flightdeck.session import run_folder
 
@@ -72,3 +81,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(personal_data.span_list(of(plain)), 256).alias("base_sha256"),
         personal_data.span_list(spans).alias("spans"),
     )
+
+
+def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once long strings found anywhere else go."""
+    kept = repeated_strings.without_repeated_strings(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
