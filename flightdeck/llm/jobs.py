@@ -13,6 +13,7 @@ from flightdeck.llm import (
     line_dedup,
     near_dedup,
     packing,
+    passage_dedup,
     personal_data,
     quality,
     repeated_strings,
@@ -87,3 +88,8 @@ def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once long strings found anywhere else go."""
     kept = repeated_strings.without_repeated_strings(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage that nearly repeats in another document."""
+    return passage_dedup.repeated_passages(read_table(spark, tables_dir, "documents"))
