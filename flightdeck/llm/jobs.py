@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.llm import (
     decontamination,
+    language,
     line_dedup,
     near_dedup,
     packing,
@@ -93,3 +94,9 @@ def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every passage that nearly repeats in another document."""
     return passage_dedup.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every web page, learned from documents of known language."""
+    pages, documents = (read_table(spark, tables_dir, name) for name in ("pages", "documents"))
+    return language.page_languages(pages, documents)
