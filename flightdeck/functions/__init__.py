@@ -10,7 +10,6 @@ from flightdeck.functions.clock import (
     clock_valid,
     delay_minutes,
     delay_or_sentinel,
-    departure_delay,
 )
 from flightdeck.functions.labels import (
     canonical_manufacturer,
@@ -36,7 +35,6 @@ __all__ = [
     "clock_valid",
     "delay_minutes",
     "delay_or_sentinel",
-    "departure_delay",
     "family_label",
     "four_digit_year",
     "integer_text",

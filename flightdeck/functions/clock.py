@@ -77,11 +77,6 @@ def delay_minutes(scheduled: str | Column, actual: str | Column) -> Column:
     return minutes_between(clock_seconds(scheduled), clock_seconds(actual))
 
 
-def departure_delay() -> Column:
-    """Departure delay of a flights row in whole minutes (see ``delay_minutes``)."""
-    return delay_minutes("scheduled_departure", "actual_departure")
-
-
 def delay_or_sentinel(scheduled: str | Column, actual: str | Column) -> Column:
     """Delay in minutes, with ``-1`` when either time is the empty string.
 

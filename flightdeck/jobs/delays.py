@@ -65,14 +65,14 @@ def us_airline_delay_stats(
 ) -> DataFrame:
     """Per US airline name: count, integer average, min and max departure delay.
 
-    Late means at least one whole minute.  The result is checkpointed once,
+    Late means at least one whole minute; rows are in name order.  The result is checkpointed once,
     written as one tab-separated file in name order (no header) under
     ``<output_dir>/us_airline_delay_stats`` and returned.  ``output_dir``
     defaults to a new folder for this run; an existing report is never
     replaced.
     """
     t = FlightTables(spark, tables_dir)
-    result = delays.airline_delay_stats(t.flights, t.airlines, country).transform(checkpointed)
+    result = delays.airline_delay_stats(t.flights, t.airlines, country).orderBy("name").transform(checkpointed)
     out = output_dir or run_folder(spark, "us_airline_delay_stats")
     write_delimited(result, f"{out}/us_airline_delay_stats", "\t", F.col("name"))
     return result

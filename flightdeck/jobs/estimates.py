@@ -14,7 +14,7 @@ def approx_delay_quantiles_per_carrier(spark: SparkSession, tables_dir: str) ->
 
 
 def route_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per route with 20 or more timed departures: approximate median and p90 delay."""
+    """Per route with a timed departure: approximate median and p90 delay."""
     return estimates.route_delay_quantiles(FlightTables(spark, tables_dir).flights)
 
 

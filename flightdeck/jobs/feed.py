@@ -158,9 +158,9 @@ QUALIFY row_number() OVER (
 
 
 def incremental_flight_load_restart(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, deliveries_per_run: int = 2
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, deliveries_per_run: int | None = None
 ) -> DataFrame:
-    """Load the feed incrementally, a few deliveries per run, and return the flight table.
+    """Load the deliveries of the feed that aren't loaded yet and return the flight table.
 
     Runs can stop at any point and be restarted with the same ``state_dir``;
     the final table equals a one-shot load (see ``sources.incremental``).

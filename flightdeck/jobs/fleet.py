@@ -41,7 +41,7 @@ def us_airline_top_types(
     tables_dir: str,
     output_dir: str | None = None,
     country: str = "USA",
-    k: int = 5,
+    k: int = 5
 ) -> DataFrame:
     """Per airline name: its five most-flown aircraft types out of one country's airports.
 

@@ -16,6 +16,7 @@ from flightdeck.jobs.delays import FLIGHT_DELAYS_CTE, US_AIRLINE_DELAY_STATS_SQL
 from flightdeck.jobs.families import TOP_CESSNA_FAMILIES_SQL
 from flightdeck.jobs.quality import CURRENT_FLIGHT_RECORDS_SQL
 from flightdeck.session import run_folder
+from flightdeck.sources.storage import is_folder
 from flightdeck.sources.tables import FlightTables
 from flightdeck.streaming import reports
 from flightdeck.streaming.sources import read_flight_stream
@@ -24,6 +25,9 @@ from flightdeck.streaming.sources import read_flight_stream
 def _stream(spark: SparkSession, tables_dir: str, source: str | None, max_files: int | None) -> DataFrame:
     if source:
         return read_flight_stream(spark, source, "*.parquet", max_files)
+    table = f"{tables_dir.rstrip('/')}/flights.parquet"
+    if is_folder(spark, table):
+        return read_flight_stream(spark, table, "*.parquet", max_files)
     return read_flight_stream(spark, tables_dir, "flights.parquet", max_files)
 
 

@@ -15,33 +15,8 @@ def floor_div(numerator: Column, denominator: Column) -> Column:
     return ((numerator - F.pmod(numerator, denominator)) / denominator).cast("bigint")
 
 
-def integer_stats(df: DataFrame, keys: list[str], value: str = "delay") -> DataFrame:
-    """Per group: ``count``, ``average`` = floor(sum / count), ``min``, ``max`` of ``value``.
-
-    The average stays integral (rounded down), which is how the delay reports state it.
-    All four aggregates combine partially before the shuffle, so a hot key
-    costs one partial row per task.
-    """
-    return (
-        df.groupBy(*keys)
-        .agg(
-            F.count(value).alias("count"),
-            F.sum(value).alias("_sum"),
-            F.min(value).alias("min"),
-            F.max(value).alias("max"),
-        )
-        .select(
-            *keys,
-            "count",
-            floor_div(F.col("_sum"), F.col("count")).alias("average"),
-            "min",
-            "max",
-        )
-    )
-
-
 def late_stats(df: DataFrame, keys: list[str], value: str = "delay") -> DataFrame:
-    """``integer_stats`` over the rows whose ``value`` is positive, without filtering rows.
+    """Per group: ``count``, ``average`` = floor(sum / count), ``min``, ``max`` of positive values.
 
     Conditional aggregates read the value once from the projection below,
     whereas a row filter on a computed value is pushed under that

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,12 @@ def fixed_plans(spark: SparkSession):
         spark.conf.set(key, previous)
 
 
+def _guard(step: int, max_steps: int | None) -> None:
+    """Stop an iteration that was expected to be over, rather than return an unfinished result."""
+    if max_steps is not None and step > max_steps:
+        raise RuntimeError(f"not finished after {max_steps} steps")
+
+
 def _partitions(spark: SparkSession, rows: int) -> int:
     """Partitions for a table of ``rows`` node values: about 10,000 rows each, at least 2."""
     limit = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -49,7 +56,7 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-9,
-    max_iter: int = 500,
+    max_steps: int | None = None,
     check_every: int = 5,
 ) -> DataFrame:
     """PageRank of ``nodes`` (column ``node``) over weighted ``edges`` (src, dst, weight).
@@ -60,7 +67,7 @@ def pagerank(
     iteration without the dangling term, so each step is one join and one
     aggregate with no global sum; the result is normalised to sum to 1 at
     the end.  Iteration stops when the L1 change over ``check_every`` steps
-    drops below ``tol``.
+    drops below ``tol``, and raises if that takes more than ``max_steps``.
 
     Transition rows and ranks are hash-partitioned alike on the node, so
     the join needs no shuffle and each step costs one small shuffle.
@@ -80,7 +87,8 @@ def pagerank(
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).repartition(parts, "node").transform(checkpointed)
     with fixed_plans(spark):
         previous = ranks
-        for i in range(1, max_iter + 1):
+        for i in count(1):
+            _guard(i, max_steps)
             contrib = transition.join(ranks.withColumnRenamed("node", "src"), "src").select(
                 F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("c")
             )
@@ -90,7 +98,7 @@ def pagerank(
                 .groupBy("node")
                 .agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("rank"))
             )
-            if i % check_every == 0 or i == max_iter:
+            if i % check_every == 0:
                 ranks = ranks.transform(checkpointed)
                 change = (
                     ranks.join(previous.withColumnRenamed("rank", "_prev"), "node")
@@ -104,17 +112,18 @@ def pagerank(
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_steps: int | None = None) -> DataFrame:
     """(node, component) where component is the smallest node of its undirected component.
 
     Min-label propagation: every node takes the smallest label among itself
-    and its neighbours until no label changes.  The number of rounds is the
-    largest component diameter.
+    and its neighbours until no label changes.  The number of steps is the
+    largest component diameter; more than ``max_steps`` raise.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().transform(checkpointed)
     labels = nodes.select("node", F.col("node").alias("label")).transform(checkpointed)
-    for _ in range(max_iter):
+    for i in count(1):
+        _guard(i, max_steps)
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
         )
@@ -131,13 +140,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     return labels.select("node", F.col("label").alias("component"))
 
 
-def bfs_hops(edges: DataFrame, start: str, max_iter: int = 10_000) -> DataFrame:
-    """(node, hops): fewest directed edges from ``start`` to every reachable node."""
+def bfs_hops(edges: DataFrame, start: str, max_steps: int | None = None) -> DataFrame:
+    """(node, hops): fewest directed edges from ``start`` to every reachable node.
+
+    Raises when some node takes more than ``max_steps`` edges.
+    """
     adjacency = edges.select("src", "dst").distinct().transform(checkpointed)
     spark = edges.sparkSession
     visited = spark.createDataFrame([(start, 0)], "node string, hops int").transform(checkpointed)
     frontier = visited
-    for depth in range(1, max_iter + 1):
+    for depth in count(1):
         reached = (
             frontier.select(F.col("node").alias("src"))
             .join(adjacency, "src")
@@ -149,6 +161,7 @@ def bfs_hops(edges: DataFrame, start: str, max_iter: int = 10_000) -> DataFrame:
         )
         if reached.isEmpty():
             break
+        _guard(depth, max_steps)
         visited = visited.unionByName(reached).transform(checkpointed)
         frontier = reached
     return visited

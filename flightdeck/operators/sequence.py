@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightdeck.session import checkpointed
+
 
 def previous_in_group(
     df: DataFrame, group: list[str], order: list[str], carry: list[str], partitions: int | None = None
@@ -28,7 +30,8 @@ def previous_in_group(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = group + order
-    parts = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    # Both branches below must see the same ranges, which are sampled anew each time they are computed.
+    parts = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()).transform(checkpointed)
     segment = group + ["_part"]
     in_segment = Window.partitionBy(*segment).orderBy(*order)
     rows = parts.select(

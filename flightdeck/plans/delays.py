@@ -27,7 +27,6 @@ from flightdeck.functions import (
 )
 from flightdeck.functions.clock import minutes_between
 from flightdeck.operators.aggregates import late_stats
-from flightdeck.operators.joins import dimension
 from flightdeck.operators.versions import latest_per_key
 
 DEPARTURE = ("scheduled_departure", "actual_departure")
@@ -53,11 +52,6 @@ def with_delay(flights: DataFrame, keep: list[str], times: tuple[str, str] = DEP
     ).select(*keep, delay_minutes(scheduled, actual).alias("delay"))
 
 
-def late_flights(flights: DataFrame, keep: list[str], times: tuple[str, str] = DEPARTURE) -> DataFrame:
-    """Rows at least one whole minute late, with ``keep`` columns and ``delay``."""
-    return with_delay(flights, keep, times).where(F.col("delay") > 0)
-
-
 def airlines_in(airlines: DataFrame, country: str | None) -> DataFrame:
     """Airline rows with a name (and the given home country, when one is given)."""
     cond = F.col("name").isNotNull() & F.col("carrier_code").isNotNull()
@@ -79,7 +73,7 @@ def timed_pairs(
     codes sharing one name merge under that name.
     """
     timed = with_delay(flights.where(F.col("carrier_code").isNotNull()), ["carrier_code"], times)
-    dims = dimension(airlines_in(airlines, country))
+    dims = airlines_in(airlines, country)
     cols = ["name", "delay"] if country is not None else ["country", "name", "delay"]
     return timed.join(dims, "carrier_code").select(*cols)
 
@@ -134,7 +128,7 @@ def current_flights(flights: DataFrame) -> DataFrame:
 def late_share_per_airline(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """Per airline name (any country): timed departures, late ones and the late share."""
     timed = with_delay(flights.where(F.col("carrier_code").isNotNull()), ["carrier_code"])
-    dims = dimension(
+    dims = (
         airlines.where(F.col("name").isNotNull()).select("carrier_code", "name")
     )
     return (
@@ -262,7 +256,7 @@ def delay_stats_per_distance_band(flights: DataFrame) -> DataFrame:
 def delay_stats_per_aircraft_type(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Per aircraft type label: count, integer average, min and max of late delays."""
     timed = with_delay(flights.where(F.col("tail_number").isNotNull()), ["tail_number"])
-    dims = dimension(
+    dims = (
         aircraft.where(F.col("manufacturer").isNotNull() & F.col("model").isNotNull()).select(
             "tail_number", type_label().alias("model")
         )

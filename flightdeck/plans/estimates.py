@@ -9,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.operators.sketches import frequent_items
 from flightdeck.plans.delays import with_delay
-from flightdeck.session import checkpointed
 
 
 def approx_delay_quantiles_per_carrier(flights: DataFrame, accuracy: int = 1_000) -> DataFrame:
@@ -37,13 +35,13 @@ def approx_delay_quantiles_per_carrier(flights: DataFrame, accuracy: int = 1_000
     )
 
 
-def route_delay_quantiles(flights: DataFrame, min_flights: int = 20, accuracy: int = 1_000) -> DataFrame:
-    """Per route with at least ``min_flights`` timed departures: count, approximate median and p90.
+def route_delay_quantiles(flights: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Per route with a timed departure: count, approximate median and p90.
 
     Routes are exact (origin, destination) pairs.  Quantiles are values
     present in the data whose rank is within ``n / accuracy`` of the exact
-    rank; small routes are left out because two percentiles of a handful of
-    delays say little.
+    rank.  Percentiles of a handful of delays say little; ``n`` tells readers
+    which routes those are.
     """
     timed = with_delay(
         flights.where(F.col("origin").isNotNull() & F.col("destination").isNotNull()),
@@ -53,7 +51,6 @@ def route_delay_quantiles(flights: DataFrame, min_flights: int = 20, accuracy: i
     return (
         timed.groupBy("origin", "destination")
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-        .where(F.col("n") >= min_flights)
         .select(
             "origin",
             "destination",
@@ -84,19 +81,19 @@ def approx_distinct_routes_per_day(flights: DataFrame, rsd: float = 0.01) -> Dat
     )
 
 
-def frequent_tail_numbers(flights: DataFrame, share: float = 0.002, capacity: int = 4000) -> DataFrame:
+def frequent_tail_numbers(flights: DataFrame, share: float = 0.002, tracked: int = 8192) -> DataFrame:
     """Tails holding at least ``share`` of all flight rows, found in one bounded pass.
 
-    The Misra-Gries summary underestimates each count by at most
-    ``N / (capacity + 1)``.  A tail is reported when its estimate reaches
-    ``0.75 * share * N``: every tail with ``share * N`` rows or more is
-    then reported, and none with fewer than ``share / 2 * N`` rows can be,
-    as long as ``capacity + 1 >= 4 / share`` (2000 for 0.2%).
+    ``approx_top_k`` tracks up to ``tracked`` tails; its estimates are off by
+    at most about ``3.5 * N / tracked``.  A tail is reported when its estimate
+    reaches ``0.75 * share * N``, so every tail with ``share * N`` rows or more
+    is, and none with fewer than ``share / 2 * N`` rows can be.
     """
-    summary = frequent_items(flights, "tail_number", capacity).transform(checkpointed)
-    total = summary.where(F.col("item").isNull()).select("seen").first()
-    n = 0 if total is None else int(total[0])
-    threshold = 0.75 * share * n
-    return summary.where(F.col("item").isNotNull() & (F.col("count") >= F.lit(threshold))).select(
-        F.col("item").alias("tail_number"), F.col("count").alias("flights")
+    most = int(1 / (0.5 * share))
+    tails = F.expr(f"approx_top_k(tail_number, {most}, {tracked})")
+    found = flights.agg(tails.alias("tails"), F.count("*").alias("n"))
+    return (
+        found.select(F.explode("tails").alias("tail"), "n")
+        .where((F.col("tail.count") >= 0.75 * share * F.col("n")) & F.col("tail.item").isNotNull())
+        .select(F.col("tail.item").alias("tail_number"), F.col("tail.count").alias("flights"))
     )

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdeck.functions import family_label, integer_text
-from flightdeck.operators.joins import dimension
 from flightdeck.operators.ranking import sort_within_partitions, top_k, top_k_per_group
 
 
@@ -45,7 +44,7 @@ def flights_with_family(
     flights: DataFrame, aircraft: DataFrame, manufacturer: str | None = "CESSNA", require_year: bool = True
 ) -> DataFrame:
     """One (manufacturer, family) row per pair of a flight and a qualifying aircraft row."""
-    dims = dimension(qualifying_aircraft(aircraft, manufacturer, require_year))
+    dims = qualifying_aircraft(aircraft, manufacturer, require_year)
     return (
         flights.where(F.col("tail_number").isNotNull())
         .select("tail_number")
@@ -103,7 +102,7 @@ def top_families_per_manufacturer(flights: DataFrame, aircraft: DataFrame, k: in
 
 
 def _type_pairs(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
-    dims = dimension(
+    dims = (
         aircraft.where(F.col("manufacturer").isNotNull()).select("tail_number", "manufacturer", "model")
     )
     return (

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions import cessna_family_label, type_label
-from flightdeck.operators.joins import dimension
 from flightdeck.operators.ranking import attach_group_lists, ranked_lists
 
 
@@ -37,7 +36,7 @@ def flights_from_airports(
     cols = [F.col("airport_code").alias("origin")]
     if country is None:
         cols.append("country")
-    ports = dimension(airports.where(cond).select(*cols))
+    ports = airports.where(cond).select(*cols)
     rows = flights.where(
         F.col("carrier_code").isNotNull() & F.col("origin").isNotNull() & F.col("tail_number").isNotNull()
     ).select("carrier_code", "origin", "tail_number")
@@ -71,8 +70,8 @@ def airline_type_rows(
 ) -> DataFrame:
     """The star join: one ([country,] airline, model) row per matching combination."""
     base = flights_from_airports(flights, airports, country)
-    types = dimension(aircraft_labels(aircraft, cessna_families))
-    names = dimension(
+    types = aircraft_labels(aircraft, cessna_families)
+    names = (
         airlines.where(F.col("name").isNotNull()).select("carrier_code", F.col("name").alias("airline"))
     )
     keep = (["country"] if country is None else []) + ["airline", "model"]
@@ -137,7 +136,7 @@ def one_list_row_per_airline(rows_with_list: DataFrame) -> DataFrame:
 
 def flights_per_origin_country(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Flight rows per country of the origin airport (unknown origins are absent)."""
-    ports = dimension(
+    ports = (
         airports.where(F.col("country").isNotNull()).select(
             F.col("airport_code").alias("origin"), "country"
         )
@@ -162,7 +161,7 @@ def fleet_age_per_carrier(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
         .select("carrier_code", "tail_number")
         .distinct()
     )
-    years = dimension(
+    years = (
         aircraft.where(F.col("year").rlike(r"^[0-9]{4}\z"))
         .select("tail_number", F.col("year").cast("int").alias("year"))
         .distinct()

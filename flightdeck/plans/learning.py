@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions import clock_hour, type_label
-from flightdeck.operators.joins import dimension
 from flightdeck.plans.delays import with_delay
 
 
@@ -26,7 +25,8 @@ def delay_by_hour_linear_fit(flights: DataFrame) -> DataFrame:
     """Per carrier: least-squares line of departure delay on scheduled hour.
 
     slope = cov(x, y) / var(x) and intercept = mean(y) - slope * mean(x);
-    both null when the carrier has fewer than two rows or a single hour.
+    both null when the carrier has fewer than two rows or a single hour (the
+    variance of equal hours is not exactly 0 once partial sums are merged).
     """
     timed = with_delay(
         flights.where(F.col("carrier_code").isNotNull()),
@@ -36,10 +36,11 @@ def delay_by_hour_linear_fit(flights: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.covar_pop("x", "y").alias("cxy"),
         F.var_pop("x").alias("vx"),
+        (F.min("x") < F.max("x")).alias("varies"),
         F.avg("x").alias("mx"),
         F.avg("y").alias("my"),
     )
-    slope = F.when((F.col("n") >= 2) & (F.col("vx") > 0), F.col("cxy") / F.col("vx"))
+    slope = F.when(F.col("varies"), F.col("cxy") / F.col("vx"))
     return stats.select(
         "carrier_code",
         "n",
@@ -58,7 +59,7 @@ def late_departure_features(flights: DataFrame, aircraft: DataFrame) -> DataFram
     The aircraft type comes from the tail number; a tail registered twice
     takes its smallest label, so no flight is counted twice.
     """
-    types = dimension(
+    types = (
         aircraft.where(F.col("manufacturer").isNotNull() & F.col("model").isNotNull())
         .groupBy("tail_number")
         .agg(F.min(type_label()).alias("aircraft_type"))

@@ -91,8 +91,8 @@ def typed_fields() -> list[Column]:
 
 
 def delivered_once(lines: DataFrame) -> DataFrame:
-    """Lines with exact repeats removed: one row per (file_name, received_at, line_no)."""
-    return lines.dropDuplicates(["file_name", "received_at", "line_no"])
+    """Lines with exact repeats removed; rows of one (file_name, received_at, line_no) are copies."""
+    return lines.select("file_name", "received_at", "line_no", "line").distinct()
 
 
 def latest_deliveries(lines: DataFrame) -> DataFrame:

@@ -18,19 +18,21 @@ whose (delivery, batch, attempt) is in ``done``, so:
   (their rows are read) and the rest pending (loaded again later, under a
   new batch), so no line is lost or doubled.
 
-Only one loader may run against a state folder at a time.
+Two loaders that run against one state folder at a time, as when a driver is
+restarted while the old one still lives, may load a delivery twice; the table
+reads one committed attempt of each.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightdeck.sources.flight_files import LOADED_COLUMNS, delivered_once, typed_fields, with_reason
+from flightdeck.sources.storage import exists
 
 DONE_SCHEMA = T.StructType(
     [
@@ -43,7 +45,11 @@ DONE_SCHEMA = T.StructType(
 
 
 class IncrementalFlightLoader:
-    """Loads delivered flight files into a flight table, a batch of deliveries per run."""
+    """Loads delivered flight files into a flight table.
+
+    A run takes all pending deliveries, or the first ``deliveries_per_run``
+    of them; each run scans the whole feed.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str, deliveries_per_run: int | None = None):
         self.spark = spark
@@ -54,13 +60,10 @@ class IncrementalFlightLoader:
         self.plans_path = f"{self.state_dir}/plans"
 
     def _read(self, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-        reader = self.spark.read.option("recursiveFileLookup", "true")
-        if schema is not None:
-            reader = reader.schema(schema)
-        try:
-            return reader.parquet(path)
-        except AnalysisException:
+        if not exists(self.spark, path):
             return None
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        return (reader.schema(schema) if schema is not None else reader).parquet(path)
 
     def done(self) -> DataFrame | None:
         """The commit log, or None before the first commit."""
@@ -131,9 +134,11 @@ class IncrementalFlightLoader:
         data = self._read(self.batches_path)
         if done is None or data is None:
             return self.spark.createDataFrame([], _loaded_schema(self.spark))
-        committed = data.join(done, ["file_name", "received_at", "batch_id", "attempt"], "left_semi")
-        latest = done.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
-        return committed.join(latest, ["file_name", "received_at"], "left_semi").select(*LOADED_COLUMNS)
+        newest = done.groupBy("file_name").agg(
+            F.max(F.struct("received_at", "batch_id", "attempt")).alias("newest")
+        )
+        keys = ["file_name", "received_at", "batch_id", "attempt"]
+        return data.join(newest.select("file_name", "newest.*"), keys, "left_semi").select(*LOADED_COLUMNS)
 
 
 def _loaded_schema(spark: SparkSession) -> T.StructType:

@@ -4,8 +4,7 @@ Reports are written as text, one line per row, fields joined by a
 separator with no header, quoting or escaping, so the lines can be
 compared and parsed by simple tools.  Numbers print in plain decimal, nulls as the empty
 string and string arrays as ``[a, b, c]``.  Spark writes a folder holding a
-single part file.  Writers never replace an existing path unless the caller
-asks for it.
+single part file.  Writers never replace an existing path.
 """
 
 from __future__ import annotations
@@ -43,13 +42,9 @@ def numbered_lines(df: DataFrame, sep: str, *order: Column) -> DataFrame:
     )
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a (line_no, line) frame as one text file in line order.
-
-    By default the write fails if ``path`` exists; pass ``mode="overwrite"``
-    to replace what is there.
-    """
-    single_file(lines, F.col("line_no")).select("line").write.mode(mode).text(path)
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write a (line_no, line) frame as one text file in line order; fails if ``path`` exists."""
+    single_file(lines, F.col("line_no")).select("line").write.text(path)
 
 
 def single_file(df: DataFrame, *order: Column) -> DataFrame:
@@ -63,11 +58,6 @@ def single_file(df: DataFrame, *order: Column) -> DataFrame:
     return one.sortWithinPartitions(*order) if order else one
 
 
-def write_delimited(df: DataFrame, path: str, sep: str, *order: Column, mode: str = "errorifexists") -> None:
-    """Write a small report as one delimited text file, rows in ``order``.
-
-    ``mode`` is ``"errorifexists"`` (the default: never replace anything)
-    or ``"overwrite"`` (replace what ``path`` holds, at the caller's explicit
-    request).
-    """
-    single_file(df, *order).select(delimited_text(df, sep).alias("line")).write.mode(mode).text(path)
+def write_delimited(df: DataFrame, path: str, sep: str, *order: Column) -> None:
+    """Write a small report as one delimited text file, rows in ``order``; fails if ``path`` exists."""
+    single_file(df, *order).select(delimited_text(df, sep).alias("line")).write.text(path)

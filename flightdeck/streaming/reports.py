@@ -184,19 +184,20 @@ _COLUMNS = [f.name for f in FLIGHTS.fields]
 
 
 def start_current_flight_state(flights: DataFrame, state_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the newest record of every flight id in the state store.
+    """Publish the newest record of every flight id in each micro-batch.
 
-    The state per id is the ``max`` of a struct ordered by load time, then
-    actual departure and arrival, then all columns; an older record arriving
-    after a newer one cannot win, and the final state does not depend on
-    arrival order or batching.  Each micro-batch publishes (upserts) the ids
-    it changed.
+    Records compare by load time, then actual departure and arrival, then
+    all columns.  Readers and snapshots keep the newest one published, so an
+    older record arriving after a newer one cannot win, and the query itself
+    keeps no state however many flights there are.
     """
-    best = flights.groupBy("flight_id").agg(
-        F.max(ranking_struct(_VERSION_ORDER, _COLUMNS)).alias("best")
-    )
-    rows = best.select(*unpack_ranking(F.col("best"), _COLUMNS))
-    return _start(rows, state_dir, "update", CommittedBatchTable(f"{state_dir}/table"), trigger)
+    table = CommittedBatchTable(f"{state_dir}/table")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        table.append(latest_per_key(batch, "flight_id", _VERSION_ORDER, _COLUMNS), batch_id)
+
+    writer = flights.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
+    return writer.trigger(**(trigger or {"availableNow": True})).foreachBatch(publish).start()
 
 
 def compact_current_flight_state(spark: SparkSession, state_dir: str, min_batches: int = 10) -> bool:
@@ -268,6 +269,18 @@ def read_top_cessna_families(spark: SparkSession, state_dir: str) -> DataFrame:
 # Long delay alerts ---------------------------------------------------------------
 
 
+_ALERTS = T.StructType(
+    [
+        T.StructField("flight_id", T.LongType()),
+        T.StructField("carrier_code", T.StringType()),
+        T.StructField("origin", T.StringType()),
+        T.StructField("flight_date", T.DateType()),
+        T.StructField("delay", T.LongType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
+
+
 def start_long_delay_alerts(
     flights: DataFrame, state_dir: str, min_delay: int = 60, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -279,10 +292,10 @@ def start_long_delay_alerts(
     alerts = with_delay(
         flights, ["flight_id", "carrier_code", "origin", "flight_date", "loaded_at"]
     ).where(F.col("delay") >= min_delay)
-    alerts = alerts.select("flight_id", "carrier_code", "origin", "flight_date", "delay", "loaded_at")
+    alerts = alerts.select(*_ALERTS.names)
     return _start(alerts, state_dir, "append", f"{state_dir}/alerts", trigger)
 
 
 def read_long_delay_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     """All alerts written so far (only files committed by the sink are read)."""
-    return spark.read.parquet(f"{state_dir}/alerts")
+    return spark.read.schema(_ALERTS).parquet(f"{state_dir}/alerts")

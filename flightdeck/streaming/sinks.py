@@ -22,11 +22,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flightdeck.sources.storage import exists
+
 COMMIT_SCHEMA = T.StructType(
     [T.StructField("_batch", T.LongType()), T.StructField("_attempt", T.StringType())]
 )
@@ -54,24 +55,20 @@ class CommittedBatchTable:
 
     def _batches(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         full = T.StructType(list(schema.fields) + [COMMIT_SCHEMA.fields[0], COMMIT_SCHEMA.fields[1]])
-        try:
-            commits = spark.read.option("recursiveFileLookup", "true").schema(COMMIT_SCHEMA).parquet(
-                f"{self.path}/commits"
-            )
-            data = spark.read.option("recursiveFileLookup", "true").schema(full).parquet(f"{self.path}/data")
-        except AnalysisException:
+        if not exists(spark, f"{self.path}/commits"):
             return spark.createDataFrame([], full).drop("_attempt")
+        reader = spark.read.option("recursiveFileLookup", "true")
+        commits = reader.schema(COMMIT_SCHEMA).parquet(f"{self.path}/commits")
+        data = reader.schema(full).parquet(f"{self.path}/data")
         chosen = commits.groupBy("_batch").agg(F.min("_attempt").alias("_attempt"))
         return data.join(chosen, ["_batch", "_attempt"], "left_semi").drop("_attempt")
 
     def latest_snapshot(self, spark: SparkSession) -> tuple[int, str] | None:
         """(last batch covered, attempt) of the newest committed snapshot, if any."""
-        try:
-            commits = spark.read.option("recursiveFileLookup", "true").schema(SNAPSHOT_SCHEMA).parquet(
-                f"{self.path}/snapshot_commits"
-            )
-        except AnalysisException:
+        path = f"{self.path}/snapshot_commits"
+        if not exists(spark, path):
             return None
+        commits = spark.read.option("recursiveFileLookup", "true").schema(SNAPSHOT_SCHEMA).parquet(path)
         row = commits.orderBy(F.col("_upto").desc(), F.col("_attempt")).first()
         return None if row is None else (int(row["_upto"]), row["_attempt"])
 

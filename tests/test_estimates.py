@@ -6,9 +6,11 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightdeck.jobs import estimates
 from flightdeck.jobs.delays import FLIGHT_DELAYS_CTE
+from flightdeck.plans import estimates as plans_estimates
 from tests.conftest import duck_rows
 
 
@@ -42,7 +44,7 @@ def test_route_quantiles_within_rank_error(spark, tables_dir):
         tables_dir,
         "WITH " + FLIGHT_DELAYS_CTE + " SELECT origin, destination, list(dep_delay ORDER BY dep_delay) "
         "FROM flight_delays WHERE origin IS NOT NULL AND destination IS NOT NULL AND dep_delay IS NOT NULL "
-        "GROUP BY 1, 2 HAVING count(*) >= 20",
+        "GROUP BY 1, 2",
     )
     assert len(got) == len(sorted_delays)
     for origin, destination, values in sorted_delays:
@@ -81,13 +83,12 @@ def test_frequent_tails_bounds(spark, tables_dir):
         assert abs(est - counts[tail]) <= 0.001 * total
 
 
-def test_misra_gries_small_capacity(spark):
-    from flightdeck.operators.sketches import frequent_items
-
-    # Made-up skewed values: one item holds a third of the rows.
-    values = [("hot",)] * 3000 + [(f"v{i % 700}",) for i in range(6000)]
-    df = spark.createDataFrame(values, "v string").repartition(4)
-    summary = {r.item: r for r in frequent_items(df, "v", capacity=50).collect()}
-    n = summary[None].seen
-    assert n == 9000
-    assert 3000 - n / 51 <= summary["hot"]["count"] <= 3000
+def test_frequent_tails_among_many_rare_ones(spark):
+    # Made-up tails: far more distinct ones than the summary tracks.
+    rare = spark.range(400_000).select(F.concat(F.lit("N"), F.col("id") % 150_000).alias("tail_number"))
+    often = spark.range(3_000).select(F.concat(F.lit("HOT"), F.col("id") % 3).alias("tail_number"))
+    seldom = spark.range(350).select(F.lit("SELDOM").alias("tail_number"))
+    flights = rare.unionByName(often).unionByName(seldom).repartition(6)
+    found = {r.tail_number: r.flights for r in plans_estimates.frequent_tail_numbers(flights).collect()}
+    assert set(found) == {"HOT0", "HOT1", "HOT2"}
+    assert all(abs(n - 1000) <= 0.001 * 403_350 for n in found.values())

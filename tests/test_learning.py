@@ -50,3 +50,14 @@ def test_linear_fit_recovers_line(spark):
     got = {r.carrier_code: r for r in learning.delay_by_hour_linear_fit(spark.createDataFrame(rows, FLIGHTS)).collect()}
     assert abs(got["LN"].slope - 2) < 1e-9 and abs(got["LN"].intercept - 3) < 1e-9
     assert got["ONE"].n == 1 and got["ONE"].slope is None and got["ONE"].intercept is None
+
+
+def test_equal_hours_have_no_line(spark):
+    # Made-up flights that all leave in one hour, over several partitions of an odd number of rows.
+    rows = [
+        (i, "ONE", 1, dt.date(2024, 1, 1), "AAA", "BBB", "N1", "01:10:00", "02:00:00", f"01:{10 + i % 7}:00", "02:00:00", 9,
+         dt.datetime(2024, 2, 1))
+        for i in range(147)
+    ]
+    fit = learning.delay_by_hour_linear_fit(spark.createDataFrame(rows, FLIGHTS).repartition(3)).collect()
+    assert [tuple(r) for r in fit] == [("ONE", 147, None, None)]

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from flightdeck.jobs import network
+from flightdeck.operators import graph as graph_steps
 from tests.conftest import duck_rows
 
 EDGE_SQL = """
@@ -96,3 +97,17 @@ def test_hops_match_bfs(spark, graph):
                 queue.append(u)
     got = dict(network.hub_reachability_hops(spark, tables_dir).collect())
     assert got == hops
+
+
+def test_unfinished_iterations_raise(spark):
+    # A made-up chain of airports that takes nine steps from end to end.
+    edges = spark.createDataFrame([(f"A{i}", f"A{i + 1}", 1) for i in range(9)], "src string, dst string, weight long")
+    nodes = spark.createDataFrame([(f"A{i}",) for i in range(10)], "node string")
+    for run in (
+        lambda steps: graph_steps.connected_components(nodes, edges, max_steps=steps),
+        lambda steps: graph_steps.bfs_hops(edges, "A0", max_steps=steps),
+        lambda steps: graph_steps.pagerank(nodes, edges, max_steps=steps),
+    ):
+        with pytest.raises(RuntimeError):
+            run(3)
+        assert run(None).count() == 10

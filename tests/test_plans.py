@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from flightdeck.jobs.delays import us_airline_delay_stats
 from flightdeck.plans import delays, families, fleet, quality
 from flightdeck.sources.tables import FlightTables
 
@@ -67,13 +68,20 @@ def test_latest_record_is_an_aggregate_not_a_window(tables):
 
 
 def test_sorted_per_partition(spark, tables):
-    df = families.families_sorted_per_partition(tables.flights, tables.aircraft).repartition(3).sortWithinPartitions(
-        F.col("flights").desc(), F.col("model")
-    )
-    parts = df.rdd.glom().collect()
+    # Without adaptive execution the few counts stay spread over several partitions.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parts = families.families_sorted_per_partition(tables.flights, tables.aircraft).rdd.glom().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(len(part) > 1 for part in parts) > 1
     for part in parts:
-        counts = [r["flights"] for r in part]
-        assert counts == sorted(counts, reverse=True)
+        assert [(-r.flights, r.model) for r in part] == sorted((-r.flights, r.model) for r in part)
     flat = sorted(tuple(r) for p in parts for r in p)
     expected = sorted(tuple(r) for r in families.family_flight_counts(tables.flights, tables.aircraft).collect())
     assert flat == expected
+
+
+def test_delay_report_is_in_name_order(spark, data_root):
+    rows = us_airline_delay_stats(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert len(rows) > 1 and [r.name for r in rows] == sorted((r.name for r in rows), key=str.encode)

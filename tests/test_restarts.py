@@ -199,3 +199,44 @@ def test_compacted_tables_read_the_same(spark, data_root, scratch, landing, job,
     final = job(spark, tables_dir, state_dir=state, source=source, max_files_per_trigger=1, compact_after=100)
     expected = batch(FlightTables(spark, tables_dir))
     assert_same_rows(spark_rows(final), spark_rows(expected))
+
+
+def test_overlapping_loaders_double_nothing(spark, data_root, scratch):
+    lines = _made_up_feed(spark, data_root)
+    state = _fresh(scratch, "incremental")
+    # Both pick the same deliveries before either commits.
+    one, other = (IncrementalFlightLoader(spark, state) for _ in range(2))
+    plans = one.plan_batch(lines), other.plan_batch(lines)
+    for loader, planned in zip((one, other), plans):
+        loader.write_batch(lines, planned)
+    for loader, planned in zip((one, other), plans):
+        loader.commit_batch(planned)
+    assert_same_rows(spark_rows(one.loaded_table()), spark_rows(load_flight_files(lines)))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streaming_us_airline_delay_stats,
+        streaming_current_flight_state,
+        streaming_top_cessna_families,
+        streaming_long_delay_alerts,
+        streaming_daily_carrier_flights,
+    ],
+)
+def test_streams_read_a_table_in_part_files(spark, data_root, scratch, job):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    folder = _fresh(scratch, "tables")
+    for name in ("aircraft", "airlines", "airports", "flight_lines"):
+        os.symlink(os.path.join(tables_dir, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    FlightTables(spark, tables_dir).flights.repartition(4).write.parquet(os.path.join(folder, "flights.parquet"))
+    expected = spark_rows(job(spark, tables_dir))
+    assert expected
+    assert_same_rows(spark_rows(job(spark, folder)), expected)
+
+
+def test_no_alerts_is_an_empty_table(spark, data_root, scratch):
+    tables_dir, source = os.path.join(data_root, "sf0.001"), _fresh(scratch, "source")
+    flights = FlightTables(spark, tables_dir).flights
+    flights.where("actual_departure = scheduled_departure").write.parquet(os.path.join(source, "part"))
+    assert streaming_long_delay_alerts(spark, tables_dir, source=os.path.join(source, "part")).count() == 0

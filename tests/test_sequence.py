@@ -30,3 +30,14 @@ def test_previous_in_group_matches_lag_with_hot_group(spark):
         .count()
     )
     assert spread > 1
+
+
+def test_previous_in_group_with_columns_that_are_not_carried(spark):
+    # Made-up legs: enough rows for the range bounds to be sampled, and a column that only one branch needs.
+    df = spark.range(400_000, numPartitions=8).select(
+        (F.col("id") % 3).alias("tail"), F.xxhash64("id").alias("dep"), "id", F.sha2(F.col("id").cast("string"), 256).alias("note")
+    )
+    got = previous_in_group(df, ["tail"], ["dep", "id"], ["id"], partitions=16)
+    expected = df.withColumn("expected", F.lag("id").over(Window.partitionBy("tail").orderBy("dep", "id")))
+    wrong = got.join(expected.select("id", "expected"), "id").where("not (previous_id <=> expected)")
+    assert got.count() == 400_000 and wrong.count() == 0
