@@ -173,3 +173,22 @@ def incremental_flight_load_restart(
 
 
 INCREMENTAL_FLIGHT_LOAD_RESTART_SQL = LOAD_FLIGHT_FILES_SQL
+
+
+def feed_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after the flight dates the lines of each delivery arrived."""
+    return flight_files.feed_delivery_lag(_lines(spark, tables_dir))
+
+
+FEED_DELIVERY_LAG_SQL = (
+    "WITH once AS (SELECT DISTINCT ON (file_name, received_at, line_no) * FROM flight_lines), "
+    + _LINES.replace("@SOURCE", "once")
+    + """
+, lags AS (
+  SELECT file_name, received_at, CASE WHEN line_no <> 1 AND reason IS NULL
+    THEN floor(epoch(received_at))::BIGINT - epoch(TRY_CAST(f[4] AS DATE))::BIGINT END AS lag FROM judged)
+SELECT file_name, received_at, count(lag) AS lines, min(lag) AS min_lag,
+       quantile_disc(lag, 0.5) AS median_lag, quantile_disc(lag, 0.99) AS p99_lag, max(lag) AS max_lag
+FROM lags GROUP BY 1, 2
+"""
+)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightdeck.jobs.delays import FLIGHT_DELAYS_CTE, US_AIRLINE_DELAY_STATS_SQL
+from flightdeck.jobs.delays import CURRENT_FLIGHTS_CTE, FLIGHT_DELAYS_CTE, US_AIRLINE_DELAY_STATS_SQL
 from flightdeck.jobs.families import TOP_CESSNA_FAMILIES_SQL
 from flightdeck.jobs.quality import CURRENT_FLIGHT_RECORDS_SQL
 from flightdeck.session import run_folder
@@ -112,3 +112,24 @@ STREAMING_LONG_DELAY_ALERTS_SQL = "WITH " + FLIGHT_DELAYS_CTE + """
 SELECT flight_id, carrier_code, origin, flight_date, dep_delay AS delay, loaded_at
 FROM flight_delays WHERE dep_delay >= 60
 """
+
+
+def daily_summary_refresh(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+    source: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Flights, cancellations and late departures per day and carrier, refreshed load by load."""
+    state = state_dir or run_folder(spark, "daily_summary_refresh")
+    flights = _stream(spark, tables_dir, source, max_files_per_trigger)
+    reports.start_daily_summary(flights, state).awaitTermination()
+    return reports.read_daily_summary(spark, state)
+
+
+DAILY_SUMMARY_REFRESH_SQL = (
+    "WITH " + CURRENT_FLIGHTS_CTE + ", " + FLIGHT_DELAYS_CTE.replace("FROM flights)", "FROM current_flights)") + """
+SELECT flight_date, carrier_code, count(*) AS flights, count(*) FILTER (WHERE actual_departure = '') AS cancelled,
+       count(*) FILTER (WHERE dep_delay > 0) AS late,
+       coalesce(sum(dep_delay) FILTER (WHERE dep_delay > 0), 0)::BIGINT AS late_minutes
+FROM flight_delays WHERE flight_date IS NOT NULL AND carrier_code IS NOT NULL GROUP BY 1, 2
+"""
+)

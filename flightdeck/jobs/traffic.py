@@ -191,3 +191,50 @@ TAIL_TURNAROUND_GAPS_SQL = "WITH " + CURRENT_FLIGHTS_CTE + """
 SELECT flight_id, previous_flight_id, (dep_s - prev_arr_s) // 60 AS gap_minutes
 FROM ordered WHERE previous_flight_id IS NOT NULL
 """
+
+
+def aircraft_needed_per_carrier_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest aircraft each carrier's schedule of a day needs, and when."""
+    return traffic.aircraft_needed_per_carrier_day(_flights(spark, tables_dir))
+
+
+AIRCRAFT_NEEDED_PER_CARRIER_DAY_SQL = "WITH " + CURRENT_FLIGHTS_CTE + """
+, times AS (
+  SELECT carrier_code, flight_date,
+         """ + _SECONDS.replace("@", "scheduled_departure") + """ AS a,
+         """ + _SECONDS.replace("@", "scheduled_arrival") + """ AS b
+  FROM current_flights WHERE carrier_code IS NOT NULL AND flight_date IS NOT NULL)
+, flown AS (
+  SELECT carrier_code, epoch(flight_date)::BIGINT + a AS a,
+         epoch(flight_date)::BIGINT + CASE WHEN b < a THEN b + 86400 * ((a - b + 86399) // 86400) ELSE b END AS b
+  FROM times WHERE a IS NOT NULL AND b IS NOT NULL)
+, days AS (
+  SELECT carrier_code, unnest(range(a // 86400, (b - 1) // 86400 + 1)) AS day, a, b FROM flown WHERE b > a)
+, moments AS (SELECT DISTINCT carrier_code, day, greatest(a, day * 86400) AS moment FROM days)
+, counts AS (
+  SELECT m.carrier_code, m.day, m.moment, count(*) AS aircraft
+  FROM moments m JOIN days d ON m.carrier_code = d.carrier_code AND m.day = d.day AND d.a <= m.moment AND m.moment < d.b
+  GROUP BY 1, 2, 3)
+SELECT carrier_code, DATE '1970-01-01' + day::INTEGER AS day, aircraft, (moment - day * 86400)::INTEGER AS peak_second
+FROM counts QUALIFY row_number() OVER (PARTITION BY carrier_code, day ORDER BY aircraft DESC, moment) = 1
+"""
+
+
+def knock_on_delays_per_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late departures per carrier, and the delay that late arrivals of the same aircraft handed on."""
+    return traffic.knock_on_delays_per_carrier(_flights(spark, tables_dir))
+
+
+KNOCK_ON_DELAYS_PER_CARRIER_SQL = (
+    "WITH " + CURRENT_FLIGHTS_CTE + ", " + FLIGHT_DELAYS_CTE.replace("FROM flights)", "FROM current_flights)") + """
+, legs AS (
+  SELECT *, lag(arr_delay) OVER (PARTITION BY tail_number, flight_date ORDER BY sched_dep_s, flight_id) AS before
+  FROM flight_delays
+  WHERE carrier_code IS NOT NULL AND flight_date IS NOT NULL AND tail_number <> ''
+    AND dep_delay IS NOT NULL AND arr_delay IS NOT NULL)
+SELECT carrier_code, count(*) AS late_flights, sum(dep_delay)::BIGINT AS late_minutes,
+       count(*) FILTER (WHERE before > 0) AS knock_on_flights,
+       coalesce(sum(least(dep_delay, before)) FILTER (WHERE before > 0), 0)::BIGINT AS knock_on_minutes
+FROM legs WHERE dep_delay > 0 GROUP BY 1
+"""
+)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightdeck.functions import clock_seconds, clock_valid
+from flightdeck.functions import clock_seconds, clock_valid, delay_minutes
 from flightdeck.functions.clock import minutes_between
 from flightdeck.operators.ranking import top_k, top_k_per_group
 from flightdeck.operators.sequence import previous_in_group
@@ -236,3 +236,91 @@ def tail_turnaround_gaps(flights: DataFrame) -> DataFrame:
         minutes_between(F.col("previous_arr_s"), F.col("dep_s")).alias("gap_minutes"),
     )
 
+
+
+DAY_SECONDS = 86_400
+
+
+def aircraft_needed_per_carrier_day(flights: DataFrame) -> DataFrame:
+    """Per carrier and day, the most flights scheduled to be under way at once, and when first.
+
+    An arrival before its departure is on a later day.  Starts and ends are
+    added up per second first, so the running count of a carrier's day spans
+    at most one row per second however many flights it has.
+    """
+    times = current_flights(flights).where(
+        F.col("carrier_code").isNotNull()
+        & F.col("flight_date").isNotNull()
+        & clock_valid("scheduled_departure")
+        & clock_valid("scheduled_arrival")
+    )
+    times = times.select(
+        "carrier_code",
+        "flight_date",
+        clock_seconds("scheduled_departure").alias("start"),
+        clock_seconds("scheduled_arrival").alias("end"),
+    )
+    days_late = F.greatest(F.lit(0), F.ceil((F.col("start") - F.col("end")) / DAY_SECONDS))
+    flown = times.withColumn("end", F.col("end") + days_late * DAY_SECONDS).where("end > start")
+    touched = F.sequence(F.floor(F.col("start") / DAY_SECONDS), F.floor((F.col("end") - 1) / DAY_SECONDS))
+    within = lambda second: F.least(F.lit(DAY_SECONDS), F.greatest(F.lit(0), F.col(second) - F.col("later") * DAY_SECONDS))
+    steps = (
+        flown.withColumn("later", F.explode(touched))
+        .select(
+            "carrier_code",
+            F.date_add("flight_date", F.col("later").cast("int")).alias("day"),
+            F.inline(
+                F.array(
+                    F.struct(within("start").alias("second"), F.lit(1).alias("step")),
+                    F.struct(within("end").alias("second"), F.lit(-1).alias("step")),
+                )
+            ),
+        )
+        .groupBy("carrier_code", "day", "second")
+        .agg(F.sum("step").alias("step"))
+    )
+    so_far = Window.partitionBy("carrier_code", "day").orderBy("second")
+    counts = steps.withColumn("aircraft", F.sum("step").over(so_far))
+    peak = F.max(F.struct("aircraft", (-F.col("second")).alias("before"))).alias("peak")
+    return counts.groupBy("carrier_code", "day").agg(peak).select(
+        "carrier_code", "day", "peak.aircraft", (-F.col("peak.before")).cast("int").alias("peak_second")
+    )
+
+
+def knock_on_delays_per_carrier(flights: DataFrame) -> DataFrame:
+    """Per carrier, late departures and how much of their delay the aircraft's previous flight handed on.
+
+    The previous flight is the one before on the same day with the same tail
+    number, whoever operated it.  It hands on the smaller of its arrival
+    delay and the departure delay that follows.
+    """
+    legs = current_flights(flights).where(
+        F.col("carrier_code").isNotNull()
+        & F.col("flight_date").isNotNull()
+        & (F.col("tail_number") != "")
+        & clock_valid("scheduled_departure")
+        & clock_valid("scheduled_arrival")
+        & clock_valid("actual_departure")
+        & clock_valid("actual_arrival")
+    )
+    legs = legs.select(
+        "flight_id",
+        "carrier_code",
+        "tail_number",
+        "flight_date",
+        clock_seconds("scheduled_departure").alias("at"),
+        delay_minutes("scheduled_departure", "actual_departure").alias("delay"),
+        delay_minutes("scheduled_arrival", "actual_arrival").alias("arrival_delay"),
+    )
+    ordered = previous_in_group(legs, ["tail_number", "flight_date"], ["at", "flight_id"], ["arrival_delay"])
+    handed_on = F.when(F.col("previous_arrival_delay") > 0, F.least("delay", "previous_arrival_delay"))
+    return (
+        ordered.where(F.col("delay") > 0)
+        .groupBy("carrier_code")
+        .agg(
+            F.count(F.lit(1)).alias("late_flights"),
+            F.sum("delay").alias("late_minutes"),
+            F.count(handed_on).alias("knock_on_flights"),
+            F.coalesce(F.sum(handed_on), F.lit(0)).alias("knock_on_minutes"),
+        )
+    )

@@ -170,3 +170,23 @@ def loadable_lines(lines: DataFrame) -> DataFrame:
     return data.where(F.col("reason").isNull()).select(
         "file_name", "line_no", "received_at", *typed_fields()
     )
+
+
+def feed_delivery_lag(lines: DataFrame) -> DataFrame:
+    """Per delivery, how many seconds after the flight dates its loadable lines arrived.
+
+    A delivery has one arrival time, so it has no more different lags than
+    flight dates, and the exact percentiles stay small.
+    """
+    counted = (F.col("line_no") != 1) & F.col("reason").isNull()
+    since = F.floor(F.unix_micros("received_at") / 1_000_000) - F.unix_date("flight_date").cast("long") * 86_400
+    rows = with_reason(delivered_once(lines)).select("*", *typed_fields())
+    lags = rows.select("file_name", "received_at", F.when(counted, since).alias("lag"))
+    least = lambda share: F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY lag)").cast("long")
+    return lags.groupBy("file_name", "received_at").agg(
+        F.count("lag").alias("lines"),
+        F.min("lag").alias("min_lag"),
+        least(0.5).alias("median_lag"),
+        least(0.99).alias("p99_lag"),
+        F.max("lag").alias("max_lag"),
+    )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from flightdeck.functions import delay_minutes
 from flightdeck.operators.aggregates import floor_div
 from flightdeck.operators.ranking import top_k
 from flightdeck.operators.versions import latest_per_key, ranking_struct, unpack_ranking
@@ -299,3 +300,61 @@ def start_long_delay_alerts(
 def read_long_delay_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     """All alerts written so far (only files committed by the sink are read)."""
     return spark.read.schema(_ALERTS).parquet(f"{state_dir}/alerts")
+
+
+# Daily carrier summary, refreshed by the days that loads touch --------------------
+
+_SUMMARY = T.StructType(
+    [T.StructField("flight_date", T.DateType()), T.StructField("carrier_code", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in ("flights", "cancelled", "late", "late_minutes")]
+)
+
+
+def _daily_contributions(records: DataFrame, sign: int) -> DataFrame:
+    """What each record adds to its day, or takes from it with ``sign`` -1."""
+    delay = delay_minutes("scheduled_departure", "actual_departure")
+    late = F.when(delay > 0, delay)
+    amounts = [F.lit(1), F.when(F.col("actual_departure") == "", 1), F.when(late.isNotNull(), 1), late]
+    return records.where(F.col("flight_date").isNotNull() & F.col("carrier_code").isNotNull()).select(
+        "flight_date",
+        "carrier_code",
+        *((F.coalesce(a, F.lit(0)) * sign).cast("bigint").alias(c) for a, c in zip(amounts, _SUMMARY.names[2:])),
+    )
+
+
+def _sum_summary(rows: DataFrame) -> DataFrame:
+    sums = [F.sum(c).cast("bigint").alias(c) for c in _SUMMARY.names[2:]]
+    return rows.groupBy("flight_date", "carrier_code").agg(*sums)
+
+
+def start_daily_summary(flights: DataFrame, state_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep flights, cancellations and late departures per day and carrier right as records load.
+
+    Each load adds what its newest records count and takes away what the
+    records they replace counted, possibly on another day, so days without a
+    new record are never touched.  A load that runs again after a stop
+    compares with the records of earlier loads only, and so repeats itself.
+    """
+    records, summary = (CommittedBatchTable(f"{state_dir}/{name}") for name in ("records", "table"))
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        newest = latest_per_key(batch, "flight_id", _VERSION_ORDER, _COLUMNS)
+        earlier = records.read(batch.sparkSession, FLIGHTS).where(F.col("_batch") < batch_id).drop("_batch")
+        earlier = latest_per_key(earlier.join(newest, "flight_id", "left_semi"), "flight_id", _VERSION_ORDER, _COLUMNS)
+        both = newest.withColumn("_is_new", F.lit(1)).unionByName(earlier.withColumn("_is_new", F.lit(0)))
+        winners = latest_per_key(both, "flight_id", _VERSION_ORDER, _COLUMNS + ["_is_new"])
+        # A repeat of the current record wins over it by the last column and cancels it out.
+        changed = winners.where("_is_new = 1").drop("_is_new")
+        replaced = earlier.join(changed, "flight_id", "left_semi")
+        records.append(changed, batch_id)
+        change = _daily_contributions(changed, 1).unionByName(_daily_contributions(replaced, -1))
+        summary.append(_sum_summary(change), batch_id)
+
+    writer = flights.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
+    return writer.trigger(**(trigger or {"availableNow": True})).foreachBatch(refresh).start()
+
+
+def read_daily_summary(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The summary after the last load; a day and carrier without records has no row."""
+    rows = CommittedBatchTable(f"{state_dir}/table").read(spark, _SUMMARY)
+    return _sum_summary(rows).where(F.col("flights") > 0)

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightdeck.jobs.streaming import (
+    DAILY_SUMMARY_REFRESH_SQL,
+    daily_summary_refresh,
     streaming_current_flight_state,
     streaming_daily_carrier_flights,
     streaming_long_delay_alerts,
@@ -20,7 +22,7 @@ from flightdeck.plans import delays, families
 from flightdeck.sources.flight_files import load_flight_files
 from flightdeck.sources.incremental import IncrementalFlightLoader
 from flightdeck.sources.tables import FlightTables
-from tests.conftest import assert_same_rows, spark_rows
+from tests.conftest import assert_same_rows, duck_rows, spark_rows
 
 
 def _fresh(scratch, name):
@@ -201,6 +203,14 @@ def test_compacted_tables_read_the_same(spark, data_root, scratch, landing, job,
     assert_same_rows(spark_rows(final), spark_rows(expected))
 
 
+def test_daily_summary_survives_loads_in_any_order(spark, data_root, scratch, landing):
+    tables_dir, source, state = os.path.join(data_root, "odd"), _fresh(scratch, "source"), _fresh(scratch, "state")
+    for upto in (1, 3, 4):
+        _deliver(landing, upto, source)
+        final = daily_summary_refresh(spark, tables_dir, state_dir=state, source=source, max_files_per_trigger=1)
+    assert_same_rows(spark_rows(final), duck_rows(tables_dir, DAILY_SUMMARY_REFRESH_SQL))
+
+
 def test_overlapping_loaders_double_nothing(spark, data_root, scratch):
     lines = _made_up_feed(spark, data_root)
     state = _fresh(scratch, "incremental")
