@@ -158,14 +158,12 @@ def test_report_files(spark, csv_dir, scratch):
         assert f.read().splitlines() == ["Alpha Air\t3\t11\t5\t20", "Beta Air\t3\t478\t1\t1430"]
     lines = rows(numbered_lines(stats, "\t", F.col("name")))
     assert lines == [(1, "Alpha Air\t3\t11\t5\t20"), (2, "Beta Air\t3\t478\t1\t1430")]
-    # By default an existing report is never replaced.
+    # An existing report is never replaced.
     with pytest.raises(AnalysisException):
-        write_delimited(stats, out, "\t", F.col("name"))
-    # An explicit overwrite replaces it.
-    write_delimited(stats.where(F.col("name") == "Beta Air"), out, "\t", F.col("name"), mode="overwrite")
-    part = [f for f in os.listdir(out) if f.startswith("part-")]
+        write_delimited(stats.where(F.col("name") == "Beta Air"), out, "\t", F.col("name"))
+    assert [f for f in os.listdir(out) if f.startswith("part-")] == part
     with open(os.path.join(out, part[0])) as f:
-        assert f.read().splitlines() == ["Beta Air\t3\t478\t1\t1430"]
+        assert f.read().splitlines() == ["Alpha Air\t3\t11\t5\t20", "Beta Air\t3\t478\t1\t1430"]
 
 
 def test_short_lines_dropped_wide_lines_kept(spark, csv_dir):
