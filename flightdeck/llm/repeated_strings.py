@@ -26,7 +26,7 @@ GROUP_CONTEXTS = 4_000
 # Bytes sorted at once.
 SORT_BYTES = 4 << 20
 
-_RUN = "doc_id long, start int, starts int, anchor long, content long"
+_RUN = "doc_id long, places array<int>, starts int, anchor long, content long"
 
 
 def anchor_runs(chunk: TextChunk) -> tuple[np.ndarray, ...]:
@@ -59,17 +59,29 @@ def anchor_runs(chunk: TextChunk) -> tuple[np.ndarray, ...]:
 
 
 def document_runs(texts: DataFrame) -> DataFrame:
-    """The anchor runs of all documents."""
+    """The anchor runs of all documents; ``places`` has the first start of each run of equal content.
+
+    A text that repeats a word over and over has the same few runs at
+    thousands of places, which are one row each here.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids = batch.column("doc_id").to_numpy()
             for chunk in text_chunks(batch.column("text")):
                 owner, start, starts, anchor, content = anchor_runs(chunk)
-                columns = [doc_ids[chunk.first + owner], start.astype("int32"), starts.astype("int32")]
-                columns += [anchor.view("int64"), content.view("int64")]
+                order = np.lexsort((start, content, anchor, owner))
+                owner, start, starts, anchor, content = (x[order] for x in (owner, start, starts, anchor, content))
+                new = np.ones(len(order), dtype=bool)
+                new[1:] = (owner[1:] != owner[:-1]) | (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])
+                first = np.flatnonzero(new)
+                places = pa.ListArray.from_arrays(
+                    pa.array(np.append(first, len(order)).astype("int32")), pa.array(start.astype("int32"))
+                )
+                columns = [starts[first].astype("int32"), anchor[first].view("int64"), content[first].view("int64")]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in columns], names=["doc_id", "start", "starts", "anchor", "content"]
+                    [pa.array(doc_ids[chunk.first + owner[first]]), places, *map(pa.array, columns)],
+                    names=["doc_id", "places", "starts", "anchor", "content"],
                 )
 
     return texts.mapInArrow(find, _RUN)
@@ -187,7 +199,8 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     runs = spark.read.schema(_RUN).parquet(f"{folder}/runs")
 
     # Equal contexts count once; what a context holds is repeated throughout when there are two of it.
-    contents = runs.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "starts")).alias("one"))
+    one = F.struct("doc_id", F.col("places")[0].alias("start"), "starts")
+    contents = runs.groupBy("anchor", "content").agg(F.sum(F.size("places")).alias("copies"), F.min(one).alias("one"))
     contents.write.parquet(f"{folder}/contents")
     contents = spark.read.parquet(f"{folder}/contents")
     anchors = contents.groupBy("anchor").agg(F.sum("copies").alias("seen"), F.count("*").alias("contexts"))
@@ -219,10 +232,13 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     repeats = F.when(F.col("copies") > 1, F.array(F.lit(0), F.col("starts"))).otherwise(F.col("repeats"))
     found = contents.where("copies > 1 or contexts > 1").select("anchor", "content", "copies")
     found = found.join(partly.where(F.size("repeats") > 0), ["anchor", "content"], "left").where("copies > 1 or repeats is not null")
+    # Stored, so that both sides of the next join are shuffled and Spark can split the rows of a frequent content.
+    found.write.parquet(f"{folder}/found")
+    found = spark.read.schema("anchor long, content long, copies long, repeats array<int>").parquet(f"{folder}/found")
     return (
         runs.join(found, ["anchor", "content"])
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", repeats.alias("repeats"))).alias("repeats"))
+        .agg(F.collect_list(F.struct("places", repeats.alias("repeats"))).alias("repeats"))
     )
 
 
@@ -246,9 +262,10 @@ def without_repeated_strings(documents: DataFrame) -> DataFrame:
             data = np.frombuffer(text.encode(), dtype="uint8")
             steps = np.zeros(len(data) + 1, dtype="int64")
             for run in runs:
+                places = np.array(run["places"])
                 for first, number in zip(run["repeats"][::2], run["repeats"][1::2]):
-                    steps[run["start"] + first] += 1
-                    steps[run["start"] + first + number + LENGTH - 1] -= 1
+                    steps[places + first] += 1
+                    steps[places + first + number + LENGTH - 1] -= 1
             gone = np.cumsum(steps[:-1]) > 0
             rows.append({"kept": data[~gone].tobytes(), "n_removed": int(gone.sum()), "n_spans": len(stretches(gone)) // 2})
         return pa.array(rows, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
