@@ -21,6 +21,37 @@ CONTEXT_SCORE = 0.3
 _LOCAL = "[A-Za-z0-9._%+-]"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
+# Characters of a bank number, and the countries that prescribe so many.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST",
+    26: "DZ|IR|IS|TR",
+    27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN = "|".join(rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, codes in _IBAN_LENGTHS.items())
+
+_MORE = r"(?:[\x20-]?[0-9])"
+# Cards that begin like this have 15, 14, 13 or 16 digits, whatever number follows them.
+# Those of 16 are left to the plain kind unless one does.
+_SHORT_CARD = (
+    rf"(?:3[47]{_MORE}{{13}}|3[0689]{_MORE}{{12}}|4{_MORE}{{12}}|[2-6]{_MORE}{{15}}(?=[\x20-][0-9]))(?![0-9])"
+    rf"|[0-9]{_MORE}{{12,14}}+(?![\x20-]?[0-9])"
+)
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -34,7 +65,7 @@ def _card(least: int, most: int) -> Callable[[Column], Column]:
     return lambda value: F.length(_digits(value)).between(least, most) & F.call_function("luhn_check", _digits(value))
 
 
-def _iban(value: Column) -> Column:
+def _iban_checksum(value: Column) -> Column:
     """The number, its first four characters moved to the end and letters read as 10 to 35, is 1 modulo 97."""
     plain = F.replace(value, F.lit(" "), F.lit(""))
     moved = F.concat(F.substr(plain, F.lit(5)), F.substring(plain, 1, 4))
@@ -50,9 +81,9 @@ def _iban(value: Column) -> Column:
 class Kind:
     """A kind of personal data: what proposes, confirms and supports it, and its score without support.
 
-    Quantifiers are possessive and matches start where a run of characters
-    does, or where the last match ended.  That changes no match, but a long
-    run without one takes linear time and no stack.
+    Unbounded quantifiers are possessive and matches start where a run of
+    characters does, or where the last match ended.  That changes no match,
+    but a long run without one takes linear time and no stack.
     """
 
     name: str
@@ -87,8 +118,8 @@ KINDS = [
         context=r"phone|\btel|call|mobile|fax",
         hint="+",
     ),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b", _iban, context="iban|account|bank"),
-    Kind("short_card", r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){12,14}+(?![\x20-]?[0-9])", _card(13, 15), 0.3, "card|amex|express|credit"),
+    Kind("iban", rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})\b", _iban_checksum, context="iban|account|bank"),
+    Kind("short_card", rf"(?<![0-9])(?:{_SHORT_CARD})", _card(13, 16), 0.3, "card|amex|express|credit"),
     Kind(
         "local_phone",
         r"(?<![0-9]|\+[0-9]{1,3}[\x20.-]{0,1}\({0,1})(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",

@@ -64,7 +64,14 @@ def test_very_long_runs(spark):
     [
         ("IBAN GB82 WEST 1234 5698 7654 32.", ["iban"]),
         ("IBAN GB82 WEST 1234 5698 7654 33.", []),
+        ("DE89 3704 0044 0532 0130 00 Bitte", ["iban"]),
+        ("DE89370400440532013000 BIC COBADEFF", ["iban"]),
+        ("NO93 8601 1117 947 2027 AB12 DE89 3704 0044 0532 0130 00 1", ["iban", "iban"]),
         ("Amex card 3782 822463 10005", ["short_card"]),
+        ("Amex card 3782 822463 10005 12/27", ["short_card"]),
+        ("Credit card 4222 2222 2222 2 12/27", ["short_card"]),
+        ("Credit card 4111 1111 1111 1111 12/27", ["short_card"]),
+        ("Credit card 4111 1111 1111 1111", ["card"]),
         ("Order 3782 822463 10005", []),
         ("Phone (319) 555-5132", ["local_phone"]),
         ("Part (319) 555-5132", []),
