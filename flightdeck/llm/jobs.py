@@ -10,17 +10,21 @@ from pyspark.sql import functions as F
 
 from flightdeck.llm import (
     decontamination,
+    hard_negatives,
     language,
     line_dedup,
     near_dedup,
     packing,
     passage_dedup,
     personal_data,
+    pivot_search,
     quality,
     repeated_strings,
     token_files,
+    whitening,
 )
 from flightdeck.llm.encoding import read_tokenizer
+from flightdeck.llm.vectors import whole_vectors
 from flightdeck.session import run_folder
 
 # Id that ends every document in token files and training sequences.
@@ -100,3 +104,35 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every web page, learned from documents of known language."""
     pages, documents = (read_table(spark, tables_dir, name) for name in ("pages", "documents"))
     return language.page_languages(pages, documents)
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector and its best matches of the same label, near misses of other labels.
+
+    Every seventh label is moved on by one first, so that a label says little about where a vector lies.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label")
+    points = whole_vectors(read_table(spark, tables_dir, "embeddings"), 256, "vec_id", moved)
+    return hard_negatives.hard_negatives(points, points.where("vec_id % 100 = 0"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all vectors."""
+    points = whole_vectors(read_table(spark, tables_dir, "embeddings"), 256, "vec_id")
+    return pivot_search.greatest_products(points, points.where("vec_id % 50 = 0"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the 32 directions of most variance, scaled to a variance of one; a row per direction."""
+    points = whole_vectors(read_table(spark, tables_dir, "embeddings"), 64, "vec_id")
+    points = points.withColumn("x", F.transform("x", lambda c: c + 1_000_000))
+    found = whitening.whitened_vectors(points)
+    return found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "of")).select(
+        "vec_id",
+        (F.col("at") + 1).cast("int").alias("component"),
+        "n",
+        F.col("deviation").cast("long"),
+        "of.whitened",
+        "of.explained",
+        "identity_error",
+    )
