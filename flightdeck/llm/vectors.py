@@ -18,10 +18,10 @@ def whole_vectors(vectors: DataFrame, scale: int, *keep: str | Column) -> DataFr
 
     Rows whose vector is null, or holds null or non-finite components, are left out.
     """
-    finite = F.forall("embedding", lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
-    return vectors.where(finite).select(
-        *keep, F.transform("embedding", lambda c: F.floor(c.cast("double") * scale)).alias("x")
-    )
+    finite = lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False))
+    # Spark may scale a row before it drops it, so what isn't finite is left alone.
+    scaled = lambda c: F.when(finite(c), F.floor(c.cast("double") * scale))
+    return vectors.where(F.forall("embedding", finite)).select(*keep, F.transform("embedding", scaled).alias("x"))
 
 
 def measured(points: DataFrame) -> tuple[DataFrame, int, float]:
@@ -41,7 +41,7 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """A column of equally long lists as rows of doubles."""
     flat = pa.concat_arrays(column.chunks) if isinstance(column, pa.ChunkedArray) else column
     values = flat.flatten().to_numpy(zero_copy_only=False).astype(float)
-    return values.reshape(len(flat), -1) if len(flat) else values.reshape(0, 0)
+    return values.reshape(len(flat), len(values) // max(len(flat), 1))
 
 
 def dealt(id_column: str, rows: int, block_rows: int) -> tuple[Column, int]:

@@ -88,15 +88,14 @@ def _covariance(points: DataFrame, n: int, near: np.ndarray, rest: np.ndarray, t
 def _whitened(batches: Iterator[pa.RecordBatch], near: np.ndarray, rest: np.ndarray, turn: np.ndarray):
     for batch in batches:
         rows = (matrix(batch.column("x")) - near - rest) @ turn
-        lists = pa.ListArray.from_arrays(np.arange(0, rows.size + 1, turn.shape[1], dtype="i4"), rows.ravel())
-        columns = [lists if name == "whitened" else batch.column(name) for name in [*batch.schema.names[:-1], "whitened"]]
-        yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "whitened"])
+        lists = pa.ListArray.from_arrays(turn.shape[1] * np.arange(len(rows) + 1, dtype="i4"), rows.ravel())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], [*batch.schema.names[:-1], "whitened"])
 
 
 def whitened_vectors(points: DataFrame, components: int = 32) -> DataFrame:
-    """``points`` (``x``, whole numbers, and other columns) along their ``components`` directions of most variance.
+    """``points`` (``vec_id`` and ``x``, whole numbers) along their ``components`` directions of most variance.
 
-    Instead of ``x`` the result holds ``whitened``, one value a component;
+    Returns ``vec_id`` and ``whitened``, one value a component;
     ``explained``, each component's share of the whole variance; ``n``, the
     number of points; ``deviation``, the exact sum over all dimensions of
     (n * x - their sum)^2; and ``identity_error``, the furthest that any entry
@@ -106,8 +105,7 @@ def whitened_vectors(points: DataFrame, components: int = 32) -> DataFrame:
     left out, so equal points, or a single one, get empty lists.  Repeated rows
     count as often as they occur.
     """
-    spark, others = points.sparkSession, [c for c in points.columns if c != "x"]
-    points, n, _ = measured(points)
+    points, n, _ = measured(points.select("vec_id", "x"))
     found = points.select(F.posexplode("x").alias("i", "c")).groupBy("i").agg(F.sum("c")).collect()
     sums = [total for _, total in sorted(found)]
     # The mean as whole numbers and what is left of it, so that no digit of the sums is lost.
@@ -127,10 +125,10 @@ def whitened_vectors(points: DataFrame, components: int = 32) -> DataFrame:
     own = summed(F.transform("_offset", lambda c: c * c)).cast("decimal(20,0)")
     mixed = summed(F.transform("_offset", lambda c, i: c * F.get(F.lit(left).cast("array<bigint>"), i)))
     deviation = own * n * n - mixed.cast("decimal(20,0)") * 2 * n + exact(sum(c * c for c in left))
-    rows = points.withColumn("_offset", offset).select(*others, deviation.cast("decimal(38,0)").alias("deviation"), "x")
+    rows = points.withColumn("_offset", offset).select("vec_id", deviation.cast("decimal(38,0)").alias("deviation"), "x")
     schema = rows.drop("x").schema.add("whitened", T.ArrayType(T.DoubleType()))
     return rows.mapInArrow(partial(_whitened, turn=turn, **centre), schema).select(
-        *others,
+        "vec_id",
         "whitened",
         F.lit([float(values[i] / whole) for i in kept]).cast("array<double>").alias("explained"),
         F.lit(n).cast("bigint").alias("n"),
