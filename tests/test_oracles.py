@@ -13,7 +13,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
 
-JOB_MODULES = ["families", "delays", "fleet", "traffic", "quality", "feed", "streaming", "network", "learning", "warehouse"]
+JOB_MODULES = ["families", "delays", "fleet", "traffic", "quality", "feed", "streaming", "network", "learning", "warehouse", "schedules"]
 
 
 def _cases():
