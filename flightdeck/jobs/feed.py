@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightdeck.jobs.delays import CURRENT_FLIGHTS_CTE
 from flightdeck.plans import records
+from flightdeck.schemas import FLIGHT_FILE_FIELDS
 from flightdeck.session import run_folder
 from flightdeck.sources import flight_files
 from flightdeck.sources.incremental import IncrementalFlightLoader
@@ -192,3 +194,26 @@ SELECT file_name, received_at, count(lag) AS lines, min(lag) AS min_lag,
 FROM lags GROUP BY 1, 2
 """
 )
+
+
+def flight_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered flight records that the flight table lacks or still holds with older values."""
+    t = FlightTables(spark, tables_dir)
+    return records.flight_load_reconciliation(t.flights, t.flight_lines)
+
+
+FLIGHT_LOAD_RECONCILIATION_SQL = (
+    "WITH " + CURRENT_FLIGHTS_CTE + ", " + _LINES.replace("@SOURCE", "flight_lines") + """
+, newest AS (
+  SELECT file_name, line_no, received_at, """ + _TYPED + """ FROM judged WHERE reason IS NULL AND line_no <> 1
+  QUALIFY row_number() OVER (PARTITION BY CAST(f[1] AS BIGINT) ORDER BY received_at DESC, file_name DESC, line_no DESC) = 1)
+, compared AS (
+  SELECT n.flight_id, n.file_name, n.line_no, c.flight_id IS NULL AS missing, c.loaded_at <= n.received_at AS older,
+         list_filter([""" + ", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM c.{c} THEN '{c}' END" for c in FLIGHT_FILE_FIELDS) + """],
+                     lambda x: x IS NOT NULL) AS differing
+  FROM newest n LEFT JOIN current_flights c ON c.flight_id = n.flight_id)
+SELECT flight_id, file_name, line_no, CASE WHEN missing THEN 'missing' ELSE 'outdated' END AS status,
+       CASE WHEN missing THEN [] ELSE differing END AS differing
+FROM compared WHERE missing OR (older AND len(differing) > 0)
+"""
+)

@@ -136,3 +136,25 @@ FREQUENT_AIRCRAFT_ROTATIONS_SQL = TIMED_FLIGHTS_CTE + """
 SELECT airports, count(DISTINCT tail_number) AS aircraft, count(DISTINCT flight_date) AS days, count(*) AS runs
 FROM runs WHERE len(airports) > 2 GROUP BY 1 HAVING aircraft >= 5 AND days >= 5
 """
+
+
+def missed_connections_per_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many scheduled passenger connections each airport offers, and how many the actual times broke."""
+    return schedules.missed_connections_per_airport(_flights(spark, tables_dir))
+
+
+MISSED_CONNECTIONS_PER_AIRPORT_SQL = TIMED_FLIGHTS_CTE + """
+, legs AS (
+  SELECT carrier_code, origin, destination, epoch(flight_date)::BIGINT + a AS a, epoch(flight_date)::BIGINT + b AS b,
+         d - a AS left_late, e - b AS arrived_late
+  FROM timed WHERE b IS NOT NULL AND d IS NOT NULL AND e IS NOT NULL AND carrier_code IS NOT NULL AND origin <> '' AND destination <> '')
+, near AS (
+  SELECT *, left_late - 86400 * ceil((left_late - 43200) / 86400)::BIGINT AS x,
+         arrived_late - 86400 * ceil((arrived_late - 43200) / 86400)::BIGINT AS y
+  FROM legs)
+SELECT i.carrier_code, i.destination AS airport, count(*) AS connections,
+       count(*) FILTER (WHERE (o.a + o.x) - (i.b + i.y) < 2700) AS missed
+FROM near i JOIN near o
+  ON o.carrier_code = i.carrier_code AND o.origin = i.destination AND o.destination <> i.origin AND o.a - i.b BETWEEN 2700 AND 14400
+GROUP BY 1, 2
+"""

@@ -97,3 +97,46 @@ def frequent_tail_numbers(flights: DataFrame, share: float = 0.002, tracked: int
         .where((F.col("tail.count") >= 0.75 * share * F.col("n")) & F.col("tail.item").isNotNull())
         .select(F.col("tail.item").alias("tail_number"), F.col("tail.count").alias("flights"))
     )
+
+
+def daily_delay_summaries(flights: DataFrame, size: int = 2_000) -> DataFrame:
+    """One mergeable sketch of departure delays per carrier and day.
+
+    Ranks read from a sketch of this ``size`` are off by about 0.2% of the
+    rows, however many sketches were merged into it; up to about ``size``
+    rows are kept as they are.
+    """
+    timed = with_delay(flights.where(F.col("carrier_code").isNotNull() & F.col("flight_date").isNotNull()), ["carrier_code", "flight_date"])
+    return timed.groupBy("carrier_code", "flight_date").agg(F.kll_sketch_agg_bigint("delay", size).alias("delays"))
+
+
+def calendar_periods(summaries: DataFrame) -> DataFrame:
+    """Every calendar month and year that holds a summarised day, as ``first_day`` and ``last_day``."""
+    day = F.col("flight_date")
+    year = F.make_date(F.year(day), F.lit(1), F.lit(1)), F.make_date(F.year(day), F.lit(12), F.lit(31))
+    month = F.trunc(day, "month"), F.last_day(day)
+    spans = F.array(*(F.struct(first.alias("first_day"), last.alias("last_day")) for first, last in (month, year)))
+    return summaries.select(F.inline(spans)).distinct()
+
+
+def delay_quantiles(summaries: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per period and carrier: number of delays, median, p90 and p99, from ``daily_delay_summaries`` alone.
+
+    ``periods`` has ``first_day`` and ``last_day``, both included, and may
+    overlap.  Each is spelled out as its days, so that summaries are found by
+    an equal date.  Periods without a delay have no row.
+    """
+    spans = periods.where("first_day <= last_day").select("first_day", "last_day").distinct()
+    days = spans.select("*", F.explode(F.sequence("first_day", "last_day")).alias("flight_date"))
+    merged = days.join(summaries, "flight_date").groupBy("first_day", "last_day", "carrier_code")
+    merged = merged.agg(F.kll_merge_agg_bigint("delays").alias("delays"))
+    quantile = lambda share: F.kll_sketch_get_quantile_bigint("delays", F.lit(share))
+    return merged.select(
+        "first_day",
+        "last_day",
+        "carrier_code",
+        F.kll_sketch_get_n_bigint("delays").alias("n"),
+        quantile(0.5).alias("p50"),
+        quantile(0.9).alias("p90"),
+        quantile(0.99).alias("p99"),
+    )

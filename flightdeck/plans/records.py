@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.operators.versions import latest_per_key
+from flightdeck.plans.delays import current_flights
 from flightdeck.schemas import FLIGHT_FILE_FIELDS, FLIGHTS
 from flightdeck.sources.flight_files import loadable_lines
 
@@ -41,3 +42,27 @@ def upsert_flight_updates(flights: DataFrame, lines: DataFrame) -> DataFrame:
     order = ["updated_at", "is_line", "file_name", "line_no", "actual_departure", "actual_arrival"]
     columns = [f.name for f in FLIGHTS.fields if f.name != "loaded_at"] + ["updated_at"]
     return latest_per_key(candidates, "flight_id", order, columns)
+
+
+def flight_load_reconciliation(flights: DataFrame, lines: DataFrame) -> DataFrame:
+    """Delivered flight records that the flight table lacks, or still holds with older values.
+
+    The newest delivered record of each flight id is compared with the current
+    one in the table.  Both sides are cut down to one row per id first, so the
+    join never multiplies repeated deliveries.
+    """
+    order = ["received_at", "file_name", "line_no"]
+    delivered = latest_per_key(loadable_lines(lines), "flight_id", order, [*order, *FLIGHT_FILE_FIELDS])
+    held = current_flights(flights).select("flight_id", "loaded_at", F.struct(*FLIGHT_FILE_FIELDS).alias("held"))
+    differs = (F.when(~F.col(c).eqNullSafe(F.col(f"held.{c}")), F.lit(c)) for c in FLIGHT_FILE_FIELDS)
+    compared = delivered.join(held, "flight_id", "left").withColumns(
+        {"missing": F.col("held").isNull(), "differing": F.array_compact(F.array(*differs))}
+    )
+    outdated = (F.col("loaded_at") <= F.col("received_at")) & (F.size("differing") > 0)
+    return compared.where(F.col("missing") | outdated).select(
+        "flight_id",
+        "file_name",
+        "line_no",
+        F.when(F.col("missing"), "missing").otherwise("outdated").alias("status"),
+        F.when(F.col("missing"), F.array().cast("array<string>")).otherwise(F.col("differing")).alias("differing"),
+    )

@@ -148,3 +148,47 @@ def overlapping_aircraft_schedules(flights: DataFrame) -> DataFrame:
     # Unless another flight starts during this one, the flight that ends last of those before it overlaps.
     example = F.when(F.col("later") != F.col("flight_id"), F.col("later")).otherwise(F.col("earlier"))
     return found.where("others > 0").select("flight_id", "tail_number", "others", example.alias("example_flight_id"))
+
+
+def missed_connections_per_airport(
+    flights: DataFrame, shortest: int = 45, longest: int = 240
+) -> DataFrame:
+    """Per carrier and airport, scheduled connections of ``shortest`` to ``longest`` minutes, and those that broke.
+
+    A connection breaks if the actual times leave under ``shortest`` minutes.
+    Arrivals and departures of equal times are counted first.  They then meet
+    in periods of ``longest`` minutes, so a window touches two periods at most.
+    """
+    timed = scheduled_flights(flights, "origin", "destination").where(
+        F.col("carrier_code").isNotNull() & clock_valid("actual_departure") & clock_valid("actual_arrival")
+    )
+    # An actual time is taken to lie within half a day of its scheduled one.
+    late = lambda actual, due: F.pmod(clock_seconds(actual) - F.col(due) + DAY // 2 - 1, F.lit(DAY)) - (DAY // 2 - 1)
+    absolute = lambda second: since_epoch("flight_date", F.col(second))
+    landed = timed.groupBy(
+        "carrier_code",
+        F.col("destination").alias("airport"),
+        F.col("origin").alias("origin_before"),
+        absolute("arrives").alias("arrives"),
+        late("actual_arrival", "arrives").alias("arrival_late"),
+    ).agg(F.count(F.lit(1)).alias("arrivals"))
+    leaving = timed.groupBy(
+        "carrier_code",
+        F.col("origin").alias("airport"),
+        "destination",
+        absolute("departs").alias("departs"),
+        late("actual_departure", "departs").alias("departure_late"),
+    ).agg(F.count(F.lit(1)).alias("departures"))
+    span = 60 * longest
+    period = lambda second: F.floor(second / span)
+    landed = landed.withColumn(
+        "period", F.explode(F.sequence(period(F.col("arrives") + 60 * shortest), period(F.col("arrives") + span)))
+    )
+    ground = F.col("departs") - F.col("arrives")
+    pairs = landed.join(leaving.withColumn("period", period(F.col("departs"))), ["carrier_code", "airport", "period"])
+    pairs = pairs.where(ground.between(60 * shortest, span) & (F.col("destination") != F.col("origin_before")))
+    count = F.col("arrivals") * F.col("departures")
+    broken = ground + F.col("departure_late") - F.col("arrival_late") < 60 * shortest
+    return pairs.groupBy("carrier_code", "airport").agg(
+        F.sum(count).alias("connections"), F.sum(F.when(broken, count).otherwise(0)).alias("missed")
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -92,3 +93,39 @@ def test_frequent_tails_among_many_rare_ones(spark):
     found = {r.tail_number: r.flights for r in plans_estimates.frequent_tail_numbers(flights).collect()}
     assert set(found) == {"HOT0", "HOT1", "HOT2"}
     assert all(abs(n - 1000) <= 0.001 * 403_350 for n in found.values())
+
+
+def test_quantiles_of_any_period_come_from_stored_days(spark, tables_dir):
+    spans = [(dt.date(2024, 1, 1), dt.date(2024, 12, 31)), (dt.date(2024, 3, 5), dt.date(2024, 4, 2)), (dt.date(2024, 4, 2), dt.date(2024, 4, 2))]
+    # A span that is given twice, and one that ends before it starts, add nothing.
+    given = spark.createDataFrame([*spans, spans[1], (spans[0][1], spans[0][0])], "first_day date, last_day date")
+    got = estimates.delay_quantiles_for_any_period(spark, tables_dir, given).collect()
+    found = {(r.first_day, r.last_day, r.carrier_code): r for r in got}
+    delays = duck_rows(
+        tables_dir,
+        "WITH " + FLIGHT_DELAYS_CTE + " SELECT carrier_code, flight_date, dep_delay FROM flight_delays "
+        "WHERE carrier_code IS NOT NULL AND flight_date IS NOT NULL AND dep_delay IS NOT NULL",
+    )
+    exact = {}
+    for first, last in spans:
+        for code, date, delay in delays:
+            if first <= date <= last:
+                exact.setdefault((first, last, code), []).append(delay)
+    assert len(got) == len(found) and found.keys() == exact.keys()
+    for key, values in exact.items():
+        values.sort()
+        assert found[key].n == len(values)
+        for share, value in [(0.5, found[key].p50), (0.9, found[key].p90), (0.99, found[key].p99)]:
+            target = math.ceil(share * len(values))
+            ranks = [i for i, v in enumerate(values, 1) if v == value]
+            assert ranks and min(abs(i - target) for i in ranks) <= max(1, 0.01 * len(values))
+
+
+def test_every_month_and_year_with_a_delay_is_a_period(spark):
+    days = spark.createDataFrame([(dt.date(2024, 2, 3),), (dt.date(2024, 2, 29),), (dt.date(2023, 12, 31),)], "flight_date date")
+    assert {tuple(r) for r in plans_estimates.calendar_periods(days).collect()} == {
+        (dt.date(2024, 2, 1), dt.date(2024, 2, 29)),
+        (dt.date(2024, 1, 1), dt.date(2024, 12, 31)),
+        (dt.date(2023, 12, 1), dt.date(2023, 12, 31)),
+        (dt.date(2023, 1, 1), dt.date(2023, 12, 31)),
+    }
