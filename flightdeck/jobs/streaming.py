@@ -133,3 +133,25 @@ SELECT flight_date, carrier_code, count(*) AS flights, count(*) FILTER (WHERE ac
 FROM flight_delays WHERE flight_date IS NOT NULL AND carrier_code IS NOT NULL GROUP BY 1, 2
 """
 )
+
+
+def streaming_missing_arrivals(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+    source: str | None = None, max_files_per_trigger: int | None = None, compact_after: int = 10,
+) -> DataFrame:
+    """Flights that departed and for which no arrival loaded within six hours."""
+    state = state_dir or run_folder(spark, "streaming_missing_arrivals")
+    reports.start_missing_arrivals(_stream(spark, tables_dir, source, max_files_per_trigger), state).awaitTermination()
+    reports.compact_missing_arrivals(spark, state, compact_after)
+    return reports.read_missing_arrivals(spark, state)
+
+
+STREAMING_MISSING_ARRIVALS_SQL = """
+WITH seen AS (
+  SELECT flight_id, min(loaded_at) FILTER (WHERE actual_departure <> '') AS departed,
+         min(loaded_at) FILTER (WHERE actual_arrival <> '') AS arrived
+  FROM flights GROUP BY 1)
+SELECT flight_id, departed AS departure_loaded_at FROM seen
+WHERE departed + INTERVAL 6 HOURS < (SELECT max(loaded_at) FROM flights)
+  AND (arrived IS NULL OR arrived > departed + INTERVAL 6 HOURS)
+"""

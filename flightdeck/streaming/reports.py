@@ -358,3 +358,77 @@ def read_daily_summary(spark: SparkSession, state_dir: str) -> DataFrame:
     """The summary after the last load; a day and carrier without records has no row."""
     rows = CommittedBatchTable(f"{state_dir}/table").read(spark, _SUMMARY)
     return _sum_summary(rows).where(F.col("flights") > 0)
+
+
+# Alerts for arrivals that are missing ---------------------------------------------
+
+_WAITING = T.StructType(
+    [
+        T.StructField("flight_id", T.LongType()),
+        T.StructField("departure_loaded_at", T.TimestampType()),
+        T.StructField("clock", T.TimestampType()),
+    ]
+)
+_MISSING = T.StructType(_WAITING.fields[:2] + [T.StructField("raised", T.BooleanType())])
+
+
+def start_missing_arrivals(flights: DataFrame, state_dir: str, hours: int = 6, trigger: dict | None = None) -> StreamingQuery:
+    """Raise an alert once a flight has departed and no arrival has loaded within ``hours``.
+
+    ``loaded_at`` is the clock.  The engine's state holds the first departure and
+    the first arrival of every flight, whatever the order in which they come.
+    Each micro-batch hands on the flights that still wait for an arrival, so
+    that the clock can run out for them without a new record.  An alert is
+    published once; if a record delivered late disproves it or moves the
+    departure, a withdrawal or a new alert follows.  A batch that runs again
+    after a stop compares with earlier batches only, and so repeats itself.
+    """
+    loaded = lambda time: F.min(F.when(F.col(time) != "", F.col("loaded_at")))
+    seen = flights.groupBy("flight_id").agg(
+        loaded("actual_departure").alias("departure_loaded_at"),
+        loaded("actual_arrival").alias("arrived"),
+        F.max("loaded_at").alias("clock"),
+    )
+    waiting, alerts = (CommittedBatchTable(f"{state_dir}/{name}") for name in ("waiting", "table"))
+    deadline = F.col("departure_loaded_at") + F.make_interval(hours=F.lit(hours))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark, batch = batch.sparkSession, batch.persist()
+        before = _last_batch(waiting.read(spark, _WAITING).where(F.col("_batch") < batch_id)).drop("_batch")
+        clock = F.lit(before.select("clock").unionByName(batch.select("clock")).agg(F.max("clock")).first()[0])
+        missing = F.col("departure_loaded_at").isNotNull() & (F.col("arrived").isNull() | (F.col("arrived") > deadline))
+        still = before.where(F.col("flight_id").isNotNull()).join(batch, "flight_id", "left_anti")
+        still = still.unionByName(batch.where(missing).drop("arrived")).drop("clock")
+        known = read_missing_arrivals(spark, state_dir, batch_id).withColumnRenamed("departure_loaded_at", "known")
+        due = still.where(deadline < clock)
+        known = known.join(due.select("flight_id").unionByName(batch.select("flight_id")), "flight_id", "left_semi")
+        changed = due.join(known, "flight_id", "full_outer").where(~F.col("departure_loaded_at").eqNullSafe(F.col("known")))
+        raised = F.col("departure_loaded_at").isNotNull()
+        alerts.append(
+            changed.select("flight_id", F.coalesce("departure_loaded_at", "known").alias("departure_loaded_at"), raised.alias("raised")),
+            batch_id,
+        )
+        # A row without a flight keeps the clock when no flight waits.
+        tick = spark.range(1).select(F.lit(None).cast("bigint").alias("flight_id"), F.lit(None).cast("timestamp").alias("departure_loaded_at"))
+        waiting.append(still.where(deadline >= clock).unionByName(tick).withColumn("clock", clock), batch_id)
+        batch.unpersist()
+
+    writer = seen.writeStream.outputMode("update").option("checkpointLocation", f"{state_dir}/checkpoint")
+    return writer.trigger(**(trigger or {"availableNow": True})).foreachBatch(publish).start()
+
+
+def compact_missing_arrivals(spark: SparkSession, state_dir: str, min_batches: int = 10) -> bool:
+    """Snapshot the alerts, the latest row per flight, and the flights that wait."""
+    table = CommittedBatchTable(f"{state_dir}/table")
+    if not compact_if_due(spark, table, _MISSING, lambda rows: _latest_by_batch(rows, ["flight_id"]), min_batches):
+        return False
+    CommittedBatchTable(f"{state_dir}/waiting").compact(spark, _WAITING, _last_batch)
+    return True
+
+
+def read_missing_arrivals(spark: SparkSession, state_dir: str, before_batch: int | None = None) -> DataFrame:
+    """The alerts that stand, optionally as they were before a batch: ``flight_id`` and ``departure_loaded_at``."""
+    rows = CommittedBatchTable(f"{state_dir}/table").read(spark, _MISSING)
+    if before_batch is not None:
+        rows = rows.where(F.col("_batch") < before_batch)
+    return _latest_batch_rows(rows, ["flight_id"]).where("raised").drop("raised")
