@@ -29,8 +29,9 @@ TEXT_WEIGHT = 0.2
 # Pages that a host's suffix, a suffix's web, and a declaration's prior are worth.
 PRIOR_PAGES = 5.0
 
-# Scripts, styles, comments and tags, none of which hold text.
-NO_TEXT = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&[a-z0-9#]+;"
+# Scripts, styles, comments and tags, none of which hold text.  One that is never closed takes in the
+# rest of the page, as in a browser, so that no part of a page is searched twice.
+NO_TEXT = r"(?is)<(script|style)\b.*?(?:</\1\s*+>|\z)|<!--.*?(?:-->|\z)|<[a-z/!?][^>]*+(?:>|\z)|&[a-z0-9#]++;"
 
 
 def text_triples(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +113,7 @@ def page_evidence(pages: DataFrame, letters: LetterModel) -> DataFrame:
         return pa.array(list(letters.probabilities(texts)), pa.list_(pa.float64()))
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    declared = F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]{2,3})\b""", 1)
+    declared = F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?i)<html\b[^<>]*?\slang\s*=\s*["']?([a-z]{2,3})\b""", 1)
     visible = F.lower(F.regexp_replace(F.coalesce("html", F.lit("")), NO_TEXT, " "))
     return pages.select(
         "page_id",

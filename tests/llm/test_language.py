@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,3 +49,13 @@ def test_empty_tables(spark, labelled):
     assert language.page_languages(none, labelled).count() == 0
     with pytest.raises(ValueError):
         language.page_languages(none, labelled.limit(0))
+
+
+def test_markup_that_is_never_closed_takes_linear_time(spark, labelled):
+    french = labelled.where("lang = 'fr'").agg(F.max_by("text", "n_chars")).first()[0][:2000]
+    broken = ["<!-- ", "<script ", "<p ", "<", "<html ", "&#", "</script ", "<style>a</style "]
+    rows = [(i, None, f"<p>{french}</p>" + part * (1_000_000 // len(part))) for i, part in enumerate(broken)]
+    start = time.monotonic()
+    found = {r.page_id: r.lang for r in language.page_languages(spark.createDataFrame(rows, "page_id long, url string, html string"), labelled).collect()}
+    assert time.monotonic() - start < 120
+    assert found == dict.fromkeys(range(len(broken)), "fr")
