@@ -21,8 +21,6 @@ from flightdeck.llm.text_arrays import ASCII_WORD, TextChunk, mix, shingles, tex
 
 SHINGLE_WORDS = 5
 OVERLAP = 0.8
-# Share of an item's BM25 weight that a passage must hold; an item that overlaps by OVERLAP has more.
-MIN_SCORE = 0.6
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 8
 # Words in more items than this are common.
@@ -42,10 +40,27 @@ def word_shingles(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(shingles(words, np.zeros(len(words), dtype="int64"), size)[0])
 
 
+def least_share(words: np.ndarray, weights: np.ndarray, size: int) -> float:
+    """The least share of an item's weight that is left if ``OVERLAP`` of its shingles are.
+
+    ``words`` are positions in ``weights``, which add up to 1.  A word is gone only
+    when all its shingles are, so each shingle takes at most an equal part of the
+    weight of every word in it.
+    """
+    windows = np.unique(np.lib.stride_tricks.sliding_window_view(words, size), axis=0)
+    missing = int((1 - OVERLAP) * len(windows) + 1e-9)
+    windows = np.sort(windows, axis=1)
+    new = np.column_stack([np.ones(len(windows), bool), windows[:, 1:] != windows[:, :-1]])
+    parts = weights / np.bincount(windows[new], minlength=len(weights))
+    taken = np.sort((parts[windows] * new).sum(axis=1))[len(windows) - missing :].sum()
+    return max(1 - taken - 1e-9, 1e-9)
+
+
 class PassageIndex:
     """BM25 postings of items of similar length, in blocks that know their largest score.
 
-    Scores are shares: an item whose every word is in the passage scores 1.
+    Scores are shares of an item's weight, over the least share that an item
+    keeps when it overlaps enough.  So every item to find scores 1 or more.
     """
 
     def __init__(self, items: list[tuple[int, np.ndarray]]):
@@ -58,11 +73,13 @@ class PassageIndex:
         self.terms, holders = np.unique(np.concatenate([terms for terms, _ in distinct]), return_counts=True)
         idf = np.log1p((len(items) - holders + 0.5) / (holders + 0.5))
         mean = np.mean([len(words) for _, words in items])
-        postings = defaultdict(list)
+        postings, self.least = defaultdict(list), []
         for number, ((terms, times), (_, words)) in enumerate(zip(distinct, items)):
             at = np.searchsorted(self.terms, terms)
             scores = idf[at] * times * (K1 + 1) / (times + K1 * (1 - B + B * len(words) / mean))
-            for term, score in zip(at.tolist(), (scores / scores.sum()).tolist()):
+            scores = scores / scores.sum()
+            self.least.append(least_share(np.searchsorted(terms, words), scores, self.sizes[number]))
+            for term, score in zip(at.tolist(), (scores / self.least[-1]).tolist()):
                 postings[term].append((number, score))
         self.postings = [tuple(zip(*postings[term])) for term in range(len(self.terms))]
         self.blocks = [
@@ -92,7 +109,7 @@ class PassageIndex:
         blocks = len(self.common)
         cells = np.repeat(half, sizes) * blocks + self.rare_blocks[at]
         scores = np.bincount(cells, self.rare_scores[at], minlength=(halves + 1) * blocks).reshape(-1, blocks)
-        return np.flatnonzero((scores[:-1] + scores[1:] + self.common >= MIN_SCORE).any(axis=1))
+        return np.flatnonzero((scores[:-1] + scores[1:] + self.common >= 1).any(axis=1))
 
     def search(self, terms: list[int], least: float) -> list[tuple[int, float]]:
         """Every item that scores at least ``least`` for the distinct ``terms``."""
@@ -156,7 +173,7 @@ class PassageIndex:
             text = int(np.searchsorted(before, passage, side="right")) - 1
             if passage + 1 == before[text + 1]:
                 continue
-            found = self.search(np.unique(term[bounds[passage] : bounds[passage + 2]]).tolist(), MIN_SCORE)
+            found = self.search(np.unique(term[bounds[passage] : bounds[passage + 2]]).tolist(), 1.0)
             if found:
                 start = first[text] + (passage - before[text]) * self.longest
                 own = words[start : min(start + 2 * self.longest, first[text + 1])]
@@ -164,7 +181,7 @@ class PassageIndex:
                     there = word_shingles(own, self.sizes[item])
                     overlap = float(np.isin(self.shingles[item], there).mean())
                     if overlap >= OVERLAP:
-                        yield text, self.ids[item], score, overlap
+                        yield text, self.ids[item], score * self.least[item], overlap
 
 
 def item_indexes(items: DataFrame) -> Iterator[list[PassageIndex]]:

@@ -61,6 +61,18 @@ def test_matches_are_those_of_plain_shingles(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
 
 
+def test_items_of_common_words_are_found_without_their_rare_one(spark):
+    common = [f"{a} and {b} of the {a} by {b}" for a, b in zip("abcdefghij", "klmnopqrst")]
+    # Each item ends in a word of its own, which holds most of its weight and which the documents change.
+    items = [(i, f"{text} rare{i}") for i, text in enumerate(common * 30)]
+    documents = [(i, f"before it {text} other{i} and after") for i, text in enumerate(common)]
+    found = decontamination.benchmark_matches(
+        spark.createDataFrame(documents * 2, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    size = len(words_of(items[0][1])) - 4
+    assert size == 5 and {(r.doc_id, r.item_id) for r in found.collect()} == {(i % 10, i) for i in range(300)}
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "some words of text here")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some words of text here")], "item_id long, text string")
