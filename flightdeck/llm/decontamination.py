@@ -9,15 +9,20 @@ then decide.
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.llm.text_arrays import ASCII_WORD, TextChunk, mix, shingles, text_chunks
+from flightdeck.session import run_folder
 
 SHINGLE_WORDS = 5
 OVERLAP = 0.8
@@ -25,7 +30,7 @@ K1, B = 1.2, 0.75
 BLOCK_ITEMS = 8
 # Words in more items than this are common.
 COMMON_ITEMS = 32
-# Items that one index sent to the executors holds at most; more items take further indexes.
+# About how many items a file of indexes covers; more items take further files.
 INDEX_ITEMS = 4_000
 
 
@@ -184,19 +189,31 @@ class PassageIndex:
                         yield text, self.ids[item], score * self.least[item], overlap
 
 
-def item_indexes(items: DataFrame) -> Iterator[list[PassageIndex]]:
-    """Indexes over at most about ``INDEX_ITEMS`` items at a time, one for each range of lengths."""
-    items = items.where("item_id is not null").select("item_id", F.lower("text").alias("text"))
+def stored_indexes(items: DataFrame) -> list[str]:
+    """Build indexes over about ``INDEX_ITEMS`` items each, in tasks of their own; returns the files that hold them."""
+    spark, folder = items.sparkSession, run_folder(items.sparkSession, "benchmark-indexes")
+    items = items.where("item_id is not null").select(F.col("item_id").cast("long"), F.lower("text").alias("text")).distinct()
     shards = items.count() // INDEX_ITEMS + 1
-    for shard in range(shards):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard).collect()
-        by_length = defaultdict(list)
-        for row in sorted(rows, key=lambda r: r.item_id):
-            for chunk in text_chunks(pa.array([row.text], pa.string())):
+
+    def build(group: pa.Table) -> pa.Table:
+        by_length, texts = defaultdict(list), group["text"].to_pylist()
+        for item_id, text in sorted(zip(group["item_id"].to_pylist(), texts), key=lambda item: (item[0], item[1] or "")):
+            for chunk in text_chunks(pa.array([text], pa.string())):
                 words = word_hashes(chunk)[0]
                 if len(words):
-                    by_length[len(words).bit_length()].append((row.item_id, words))
-        yield [PassageIndex(group) for group in by_length.values()]
+                    by_length[len(words).bit_length()].append((item_id, words))
+        return pa.table({"index": pa.array([pickle.dumps(PassageIndex(same)) for same in by_length.values()], pa.binary())})
+
+    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)).alias("shard")
+    built = items.select("*", shard).repartition(shards, "shard").groupBy("shard").applyInArrow(build, "index binary")
+    built.write.parquet(folder)
+    return spark.read.schema("index binary").parquet(folder).inputFiles()
+
+
+@lru_cache(maxsize=1)
+def _indexes(file: str) -> list[PassageIndex]:
+    """The indexes, one for each range of lengths, in a file that Spark has fetched for this executor."""
+    return [pickle.loads(index) for index in pq.read_table(SparkFiles.get(file))["index"].to_pylist()]
 
 
 def benchmark_matches(documents: DataFrame, items: DataFrame) -> DataFrame:
@@ -204,29 +221,29 @@ def benchmark_matches(documents: DataFrame, items: DataFrame) -> DataFrame:
 
     An item counts as held when at least ``OVERLAP`` of its five-word shingles
     lie in one passage, whatever the case and punctuation.  Null and empty
-    texts, on either side, match nothing.
+    texts, on either side, match nothing.  Repeated rows, on either side, give
+    one match.  The documents are read once; a task holds one file of indexes
+    at a time, however many items there are.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
     names = ["doc_id", "item_id", "score", "overlap"]
-    found = []
-    for indexes in item_indexes(items):
-        shared = spark.sparkContext.broadcast(indexes)
-
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                doc_ids, rows = batch.column("doc_id").to_pylist(), []
-                for chunk in text_chunks(batch.column("text")):
-                    words, owners = word_hashes(chunk)
-                    for index in shared.value:
-                        for text, *match in index.matches(words, owners):
-                            rows.append((doc_ids[chunk.first + text], *match))
-                columns = list(zip(*rows)) or [()] * 4
-                kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
-
-        found.append(texts.mapInArrow(search, "doc_id long, item_id long, score double, overlap double"))
-    matches = found[0]
-    for more in found[1:]:
-        matches = matches.unionByName(more)
-    return matches.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"), F.max("overlap").alias("overlap"))
+    paths = stored_indexes(items)
+    for path in paths:
+        spark.sparkContext.addFile(path)
+    files = [path.rsplit("/", 1)[1] for path in paths]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids, rows = batch.column("doc_id").to_pylist(), []
+            hashed = [(chunk.first, *word_hashes(chunk)) for chunk in text_chunks(batch.column("text"))]
+            for file in files:
+                for index in _indexes(file):
+                    for first, words, owners in hashed:
+                        rows += [(doc_ids[first + text], *match) for text, *match in index.matches(words, owners)]
+            columns = list(zip(*rows)) or [()] * 4
+            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+
+    found = texts.mapInArrow(search, "doc_id long, item_id long, score double, overlap double")
+    return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"), F.max("overlap").alias("overlap"))

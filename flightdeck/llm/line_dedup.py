@@ -116,7 +116,10 @@ def _updated_filters(changes: DataFrame) -> DataFrame:
 def index_lines(
     documents: DataFrame, min_characters: int = MIN_CHARACTERS, min_documents: int = MIN_DOCUMENTS
 ) -> LineIndex:
-    """Index the lines of ``documents``; lines in at least ``min_documents`` of them are common."""
+    """Index the lines of ``documents``; lines in at least ``min_documents`` of them are common.
+
+    Ids should be unique: rows that repeat one count as further documents.
+    """
     references = _written(line_references(documents, min_characters), "references")
     common = _common(references, min_documents)
     shards = common.count() // SHARD_LINES + 1
@@ -191,7 +194,7 @@ def lines_to_drop(index: LineIndex) -> DataFrame:
         maybe.join(index.common, ["high", "low"])
         .where(F.col("doc_id") != F.col("keeper"))
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("lines")).alias("dropped"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("dropped"))
     )
 
 

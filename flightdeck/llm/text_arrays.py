@@ -17,6 +17,10 @@ CHUNK_BYTES = 1 << 20
 
 # Odd, so that it has an inverse modulo 2**64.
 BASE = 0x5851F42D4C957F2D
+# Hashes modulo 2**64 are equal for some long texts of a regular pattern, whatever the base.
+# From this length on, a hash modulo a prime tells them apart.
+LONG_BYTES = 256
+PRIME, PRIME_BASE = (1 << 31) - 1, 0x2545F491
 
 SPACE_BYTES = bytes([0x20, *range(0x09, 0x0E)])
 ASCII_WORD = np.array([chr(b).isalnum() or b >= 0x80 for b in range(256)])
@@ -47,12 +51,23 @@ def powers(size: int, inverse: bool = False) -> np.ndarray:
     return _powers(pow(BASE, -1, 1 << 64) if inverse else BASE, 1 << max(21, int(size).bit_length()))[:size]
 
 
+@lru_cache(maxsize=4)
+def _prime_powers(base: int, size: int) -> np.ndarray:
+    """Powers modulo ``PRIME``; ``size`` is a power of two."""
+    powers, known = np.ones(size, dtype="uint64"), 1
+    while known < size:
+        powers[known : 2 * known] = powers[:known] * np.uint64(pow(base, known, PRIME)) % np.uint64(PRIME)
+        known *= 2
+    return powers
+
+
 class TextChunk:
     """Consecutive texts of a batch: ``data`` holds their bytes, ``bounds`` their limits in it."""
 
     def __init__(self, first: int, data: np.ndarray, bounds: np.ndarray):
         self.first, self.data, self.bounds = first, data, bounds
         self._prefix: np.ndarray | None = None
+        self._prime_prefix: np.ndarray | None = None
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -62,7 +77,20 @@ class TextChunk:
         if self._prefix is None:
             self._prefix = np.zeros(len(self.data) + 1, dtype="uint64")
             np.cumsum(BYTE_VALUES[self.data] * powers(len(self.data)), out=self._prefix[1:])
-        return (self._prefix[ends] - self._prefix[starts]) * powers(len(self.data) + 1, inverse=True)[starts]
+        found = (self._prefix[ends] - self._prefix[starts]) * powers(len(self.data) + 1, inverse=True)[starts]
+        long = np.flatnonzero(ends - starts >= LONG_BYTES)
+        if len(long):
+            found[long] ^= mix(self._prime_hashes(starts[long], ends[long]) + np.uint64(1))
+        return found
+
+    def _prime_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        size, prime = 1 << len(self.data).bit_length(), np.uint64(PRIME)
+        if self._prime_prefix is None:
+            # Sums of values below 2**31 stay below 2**64 for any text that fits in memory.
+            terms = (BYTE_VALUES[self.data] >> np.uint64(34)) * _prime_powers(PRIME_BASE, size)[: len(self.data)] % prime
+            self._prime_prefix = np.concatenate([np.zeros(1, dtype="uint64"), np.cumsum(terms)])
+        inverse = _prime_powers(pow(PRIME_BASE, -1, PRIME), size)
+        return (self._prime_prefix[ends] - self._prime_prefix[starts]) % prime * inverse[starts] % prime
 
     def runs(self, member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and ends of the runs of ``member`` bytes, cut where texts meet."""

@@ -132,3 +132,20 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
         .join(document_positions(files), "part")
         .select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids_crc32")
     )
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """``doc_id`` and ``ids`` of the chosen documents; ids without a document have no row.
+
+    Spark reads only the row groups and pages whose range of ``doc_id`` holds a
+    chosen one.  The list becomes part of the query, so it should be short; join
+    the files with a table of ids to fetch a large share of the documents.
+    """
+    files = spark.read.schema(_FILE_COLUMNS).parquet(path)
+    # Longer lists are pushed to the files as one range from the smallest to the largest id.
+    most = int(spark.conf.get("spark.sql.parquet.pushdown.inFilterThreshold"))
+    wanted = sorted(set(doc_ids))
+    chosen = F.lit(False)
+    for first in range(0, len(wanted), most):
+        chosen |= F.col("doc_id").isin(wanted[first : first + most])
+    return files.where(chosen).select("doc_id", "ids")

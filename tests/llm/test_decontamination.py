@@ -73,6 +73,19 @@ def test_items_of_common_words_are_found_without_their_rare_one(spark):
     assert size == 5 and {(r.doc_id, r.item_id) for r in found.collect()} == {(i % 10, i) for i in range(300)}
 
 
+def test_many_items_take_several_indexes(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 30)
+    items = [(i, " ".join(f"word{i * 7 + k}" for k in range(9 + i % 40))) for i in range(0, 2000, 10)]
+    very_long = " ".join(f"filler{k % 5000}" for k in range(200_000))
+    documents = [(i, f"Before {text} after") for i, text in items] + [(5000, f"{very_long} {items[7][1]} {very_long}")]
+    documents, items = (rows + rows[:20] for rows in (documents, items))
+    documents = spark.createDataFrame(documents, "doc_id long, text string").repartition(3)
+    items = spark.createDataFrame(items, "item_id long, text string")
+    assert len(decontamination.stored_indexes(items)) > 3
+    found = [(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(documents, items).collect()]
+    assert sorted(found) == [(i, i) for i in range(0, 2000, 10)] + [(5000, 70)]
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "some words of text here")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some words of text here")], "item_id long, text string")

@@ -66,6 +66,16 @@ def test_removing_documents_undoes_adding_them(spark):
     assert outcome(some, line_dedup.remove_documents(grown, rest)) == expected(first)
 
 
+def test_repeated_rows_and_very_long_texts(spark):
+    documents = invented_documents(40, 3)
+    shared = next(line for line in documents[3].split("\n"))
+    documents[50] = "\n".join([shared, *(f"One of very many lines, number {i:09}, long enough" for i in range(60_000)), shared])
+    documents[60] = shared
+    table = frame(spark, documents)
+    twice = table.unionByName(table.where("doc_id = 50"))
+    assert outcome(twice, line_dedup.index_lines(twice)) == expected(documents)
+
+
 def test_empty_table(spark):
     none = frame(spark, {1: "x"}).limit(0)
     assert outcome(none, line_dedup.index_lines(none)) == {}

@@ -37,6 +37,14 @@ def test_statistics_match_plain_python():
     np.testing.assert_array_equal(counts[:, :5], [plain_counts(t) for t in texts])
 
 
+def test_long_lines_of_a_regular_pattern_differ():
+    # Each half is the one before with a and b exchanged, which plain polynomial hashes modulo 2**64 can't see.
+    line, other = "a", "b"
+    for _ in range(12):
+        line, other = line + other, other + line
+        assert quality.text_statistics(pa.array([f"{line}\n{other}\n{line}"]))[0, 3] == 1
+
+
 @pytest.fixture(scope="module")
 def tables(spark, data_root):
     return [spark.read.parquet(os.path.join(data_root, "sf0.1", f"{t}.parquet")) for t in ("documents", "labels")]

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.dataset
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flightdeck.llm import encoding, packing, token_files
@@ -158,3 +159,18 @@ def test_packing_keeps_every_piece_and_stays_near_the_bound():
             packed[member] += sets
     assert packed == Counter({n: int(c) for n, c in enumerate(counts) if c})
     assert sum(sets for _, sets in patterns) <= 1.01 * (counts @ np.arange(1025)) / 1024 + 1
+
+
+def test_chosen_documents_are_read_from_their_row_groups_only(spark, scratch):
+    path = f"{scratch}/chosen-tokens"
+    texts = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *[F.xxhash64("id", F.lit(i)) for i in range(20)]).alias("text"))
+    tokenizer = encoding.read_tokenizer(None, "word_bpe_49k.json")
+    token_files.write_token_files(texts, path, tokenizer, END, row_group_bytes=20_000, page_bytes=2_000)
+    wanted = [5, 1500, 2999, 10**9] + list(range(700, 720))
+    found = token_files.read_documents(spark, path, wanted)
+    rows = {r.doc_id: r.ids for r in found.collect()}
+    expected = {r.doc_id: expected_ids("word_bpe_49k.json", r.text) for r in texts.where(F.col("doc_id").isin(wanted)).collect()}
+    assert rows == expected and len(rows) == 23
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    assert scan.metrics().apply("numOutputRows").value() < 1000
+    assert token_files.read_documents(spark, path, []).count() == 0
