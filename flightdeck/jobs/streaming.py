@@ -116,12 +116,12 @@ FROM flight_delays WHERE dep_delay >= 60
 
 def daily_summary_refresh(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-    source: str | None = None, max_files_per_trigger: int | None = None,
+    source: str | None = None, max_files_per_trigger: int | None = None, compact_loads: int = 10,
 ) -> DataFrame:
     """Flights, cancellations and late departures per day and carrier, refreshed load by load."""
     state = state_dir or run_folder(spark, "daily_summary_refresh")
     flights = _stream(spark, tables_dir, source, max_files_per_trigger)
-    reports.start_daily_summary(flights, state).awaitTermination()
+    reports.start_daily_summary(flights, state, compact_loads=compact_loads).awaitTermination()
     return reports.read_daily_summary(spark, state)
 
 

@@ -12,7 +12,7 @@ proportional to the result rather than to the number of batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -322,22 +322,32 @@ def _daily_contributions(records: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _sum_summary(rows: DataFrame) -> DataFrame:
+def _sum_summary(rows: DataFrame, *more: Column) -> DataFrame:
     sums = [F.sum(c).cast("bigint").alias(c) for c in _SUMMARY.names[2:]]
-    return rows.groupBy("flight_date", "carrier_code").agg(*sums)
+    return rows.groupBy("flight_date", "carrier_code").agg(*sums, *more)
 
 
-def start_daily_summary(flights: DataFrame, state_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_daily_summary(
+    flights: DataFrame, state_dir: str, trigger: dict | None = None, compact_loads: int = 10
+) -> StreamingQuery:
     """Keep flights, cancellations and late departures per day and carrier right as records load.
 
     Each load adds what its newest records count and takes away what the
     records they replace counted, possibly on another day, so days without a
     new record are never touched.  A load that runs again after a stop
     compares with the records of earlier loads only, and so repeats itself.
+    Every ``compact_loads`` loads the earlier ones become one row per flight
+    and one per day and carrier, so a load doesn't read the whole history.
     """
     records, summary = (CommittedBatchTable(f"{state_dir}/{name}") for name in ("records", "table"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % compact_loads == 0:
+            # This load itself may have been written before a stop, so it stays out.
+            latest = lambda rows: latest_per_key(rows, "flight_id", _VERSION_ORDER, _COLUMNS + ["_batch"])
+            records.compact(batch.sparkSession, FLIGHTS, latest, before=batch_id)
+            summed = lambda rows: _sum_summary(rows, F.max("_batch").alias("_batch"))
+            summary.compact(batch.sparkSession, _SUMMARY, summed, before=batch_id)
         newest = latest_per_key(batch, "flight_id", _VERSION_ORDER, _COLUMNS)
         earlier = records.read(batch.sparkSession, FLIGHTS).where(F.col("_batch") < batch_id).drop("_batch")
         earlier = latest_per_key(earlier.join(newest, "flight_id", "left_semi"), "flight_id", _VERSION_ORDER, _COLUMNS)

@@ -92,15 +92,21 @@ class CommittedBatchTable:
         return batches.select("_batch").distinct().count()
 
     def compact(
-        self, spark: SparkSession, schema: T.StructType, reduce: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        schema: T.StructType,
+        reduce: Callable[[DataFrame], DataFrame],
+        before: int | None = None,
     ) -> None:
-        """Write a snapshot of ``reduce`` over everything committed so far.
+        """Write a snapshot of ``reduce`` over everything committed so far, or only ``before`` a batch.
 
         ``reduce`` takes and returns rows with the table's columns and
         ``_batch``.  Batches committed while the snapshot is written are
         simply read after it.
         """
         current = self.read(spark, schema)
+        if before is not None:
+            current = current.where(F.col("_batch") < before)
         upto = current.agg(F.max("_batch")).first()[0]
         if upto is None:
             return

@@ -19,9 +19,11 @@ from flightdeck.jobs.streaming import (
     streaming_us_airline_delay_stats,
 )
 from flightdeck.plans import delays, families
+from flightdeck.schemas import FLIGHTS
 from flightdeck.sources.flight_files import load_flight_files
 from flightdeck.sources.incremental import IncrementalFlightLoader
 from flightdeck.sources.tables import FlightTables
+from flightdeck.streaming.sinks import CommittedBatchTable
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
 
 
@@ -207,10 +209,27 @@ def test_daily_summary_survives_loads_in_any_order(spark, data_root, scratch, la
     tables_dir, source, state = os.path.join(data_root, "odd"), _fresh(scratch, "source"), _fresh(scratch, "state")
     for upto in (1, 3, 4):
         _deliver(landing, upto, source)
-        final = daily_summary_refresh(spark, tables_dir, state_dir=state, source=source, max_files_per_trigger=1)
+        final = daily_summary_refresh(spark, tables_dir, state, source, max_files_per_trigger=1, compact_loads=2)
     assert_same_rows(spark_rows(final), duck_rows(tables_dir, DAILY_SUMMARY_REFRESH_SQL))
 
 
+def test_daily_summary_reads_level_history(spark, data_root, scratch):
+    tables_dir, source, state = os.path.join(data_root, "odd"), _fresh(scratch, "source"), _fresh(scratch, "state")
+    flights = FlightTables(spark, tables_dir).flights.where("flight_id is not null").dropDuplicates(["flight_id"]).limit(300)
+    flights = flights.withColumn("loaded_at", F.make_timestamp(*map(F.lit, (2024, 1, 1, 0, 0, 0))))
+    flights = spark.createDataFrame(flights.toArrow())
+    # Made up for the test: the same flights load again and again, an hour apart.
+    for load in range(7):
+        later = flights.withColumn("loaded_at", F.col("loaded_at") + F.make_interval(hours=F.lit(load)))
+        pq.write_table(later.toArrow(), os.path.join(source, f"load{load}.parquet"))
+    final = daily_summary_refresh(spark, tables_dir, state, source, max_files_per_trigger=1, compact_loads=2)
+    dated = flights.where("flight_date is not null and carrier_code is not null")
+    expected = dated.groupBy("flight_date", "carrier_code").count()
+    assert_same_rows(spark_rows(final.select("flight_date", "carrier_code", "flights")), spark_rows(expected))
+    # One row for each flight from the first six loads, and the seventh load; not all 2,100 rows.
+    assert CommittedBatchTable(f"{state}/records").read(spark, FLIGHTS).count() == 600
+
+
 def test_overlapping_loaders_double_nothing(spark, data_root, scratch):
     lines = _made_up_feed(spark, data_root)
     state = _fresh(scratch, "incremental")
