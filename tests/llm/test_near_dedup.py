@@ -99,3 +99,20 @@ def test_connected_groups(spark, shape):
     expected = classes(links, ids)
     linked = {i for a, b in links if a != b for i in (a, b)}
     assert {r.id: r.group for r in found} == {i: expected[i] for i in linked} and len(found) == len(linked)
+
+
+def test_near_copies_among_many_texts_unlike_them_are_found(spark):
+    """Two near copies share their bands with hundreds of texts, so neither leads a band."""
+    pick = random.Random(1)
+    words = ["".join(pick.choices("abcdefgh", k=8)) for _ in range(3000)]
+    common = pick.choices(words, k=300)
+    texts = []
+    for _ in range(400):
+        one = list(common)
+        for place in pick.sample(range(300), 2):
+            one[place] = pick.choice(words)
+        texts.append(" ".join(one))
+    texts += [" ".join(common[:-1] + [end]) for end in ("first", "second")]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(table).collect()}
+    assert found[400] == found[401]
