@@ -6,6 +6,7 @@ import itertools
 import random
 
 from flightdeck.llm import passage_dedup
+from flightdeck.llm.components import connected_groups
 
 
 def shingle_set(sentence: list[str]) -> set[tuple[str, ...]]:
@@ -143,3 +144,20 @@ def test_repeated_rows_change_nothing(spark):
     }
     assert found(rows) == found(rows[1:]) and {r[0] for r in found(rows)} == {1, 2}
     assert found(rows[:2]) == set()
+
+
+def test_sentences_unlike_their_leader_are_compared_with_its_class(spark):
+    """Each sentence of a row is like its neighbours only, so a single lost link parts the row."""
+    pick = random.Random(12)
+    words = ["".join(pick.choices("abcdefgh", k=8)) for _ in range(4000)]
+    sentences, rows = [], []
+    for _ in range(60):
+        line = pick.sample(words, 100)
+        rows.append(range(len(sentences), len(sentences) + 6))
+        # Five of 60 words move on at a time: neighbours share 51 of 61 shingles, others 46 of 66 at most.
+        sentences += [" ".join(line[start : start + 60]) for start in range(0, 30, 5)]
+    table = spark.createDataFrame(list(enumerate(sentences)), "doc_id long, text string")
+    found = passage_dedup.document_sentences(table)
+    keys = {r.doc_id: r.key for r in found.collect()}
+    group = {r.id: r.group for r in connected_groups(passage_dedup.similar_keys(found, 0.8)).collect()}
+    assert [row for row in rows if len({group.get(keys[i], keys[i]) for i in row}) > 1] == []
