@@ -119,7 +119,9 @@ def overlapping_aircraft_schedules(flights: DataFrame) -> DataFrame:
     aircraft's starts and ends, so pairs are never formed, even where a
     placeholder tail number carries a large share of all flights.
     """
-    legs = scheduled_flights(flights, "tail_number").where("arrives > departs").select(
+    legs = scheduled_flights(flights, "tail_number").select("tail_number", "flight_id", "flight_date", "departs", "arrives")
+    # Stored, since dealing moments to ranges reads them twice, and the filter would read every clock time again.
+    legs = legs.transform(checkpointed).where("arrives > departs").select(
         "tail_number",
         "flight_id",
         since_epoch("flight_date", F.col("departs")).alias("start"),

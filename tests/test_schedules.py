@@ -116,3 +116,18 @@ def test_running_values_cross_ranges(spark):
             before = [r for r in data if r[0] == g and (r[1] < i or own and r[1] == i) and r[2] is not None]
             assert total == sum(r[2] for r in before)
             assert (last and tuple(last)) == next(((r[1], r[2]) for r in reversed(before) if r[2] > 1), None)
+
+
+def test_overlap_counts_read_clock_times_once(spark, monkeypatch):
+    """What is sorted into ranges, and so read more than once, holds seconds and no text to take apart."""
+    plans = []
+
+    def noted(moments, *args, **options):
+        plans.append(moments._jdf.queryExecution().optimizedPlan().toString().lower())
+        return running(moments, *args, **options)
+
+    monkeypatch.setattr(schedules, "running", noted)
+    flights = [flight(1, 0, "A", "B", hour(8), hour(10)), flight(2, 0, "A", "B", hour(9), hour(11))]
+    found = schedules.overlapping_aircraft_schedules(spark.createDataFrame(flights, FLIGHTS))
+    assert rows(found) == {(1, "N1", 1, 2), (2, "N1", 1, 1)}
+    assert len(plans) == 1 and "regexp" not in plans[0] and "rlike" not in plans[0]
