@@ -116,3 +116,29 @@ def test_near_copies_among_many_texts_unlike_them_are_found(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(table).collect()}
     assert found[400] == found[401]
+
+
+def test_small_bands_are_compared_in_full(spark):
+    """Whatever their ids, all pairs of three documents are candidates."""
+    trios = [(3 * band + place, [band]) for band in range(40) for place in range(3)]
+    members = near_dedup.band_members(spark.createDataFrame(trios, "doc_id long, bands array<long>"))
+    pairs = {tuple(r) for r in near_dedup.candidate_pairs(members).collect()}
+    assert pairs == {(3 * b + x, 3 * b + y) for b in range(40) for x, y in [(0, 1), (0, 2), (1, 2)]}
+
+
+def test_two_alike_in_each_band_of_four_are_joined(spark, monkeypatch):
+    """Texts made up so that each band holds four of them, of which the middle two nearly repeat."""
+    pick = random.Random(5)
+    invent = lambda: ["".join(pick.choices("abcdefgh", k=8)) for _ in range(60)]
+    texts = []
+    for _ in range(20):
+        copied = invent()
+        texts += [" ".join(words) for words in (invent(), copied, [*copied[:-1], "other"], invent())]
+
+    def four_to_a_band(documents, idf):
+        return documents.selectExpr("doc_id", "doc_id AS high", "doc_id AS low", "array(doc_id div 4) AS bands")
+
+    monkeypatch.setattr(near_dedup, "document_bands", four_to_a_band)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(table).collect()}
+    assert found == {i: i - (i % 4 == 2) for i in range(80)}
