@@ -161,3 +161,15 @@ def test_sentences_unlike_their_leader_are_compared_with_its_class(spark):
     keys = {r.doc_id: r.key for r in found.collect()}
     group = {r.id: r.group for r in connected_groups(passage_dedup.similar_keys(found, 0.8)).collect()}
     assert [row for row in rows if len({group.get(keys[i], keys[i]) for i in row}) > 1] == []
+
+
+def test_sentences_and_runs_are_shuffled_once_to_find_their_copies(spark):
+    table = spark.createDataFrame([(1, "word " * 60), (2, "other " * 60)], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Large tables are never broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = passage_dedup.repeated_passages(table)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning(class") == 2
